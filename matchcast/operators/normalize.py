@@ -279,7 +279,9 @@ _LATEST_GAME_SQL = f"""
              home_team.college DESC NULLS LAST, home_team.abbreviation DESC NULLS LAST,
              visitor_team.id DESC NULLS LAST, visitor_team.college DESC NULLS LAST,
              visitor_team.abbreviation DESC NULLS LAST, home_score DESC NULLS LAST,
-             away_score DESC NULLS LAST) AS rn
+             away_score DESC NULLS LAST, home_score_h1 DESC NULLS LAST,
+             away_score_h1 DESC NULLS LAST, home_score_h2 DESC NULLS LAST,
+             away_score_h2 DESC NULLS LAST) AS rn
     FROM game_feed) WHERE rn = 1
 """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 import os
 
 import duckdb
@@ -56,10 +57,10 @@ def assert_same(df, sql: str, data_dir: str, places: int = 6, limit_diff: int =
     assert got_cols == expected_cols, f"columns differ: {got_cols} vs {expected_cols}"
     expected = rows_of(rel.fetchall(), places)
     got = rows_of([tuple(r) for r in df.collect()], places)
-    if got != expected:
-        gs, es = set(got), set(expected)
-        only_g = [r for r in got if r not in es][:limit_diff]
-        only_e = [r for r in expected if r not in gs][:limit_diff]
+    if Counter(got) != Counter(expected):
+        cg, ce = Counter(got), Counter(expected)
+        only_g = list((cg - ce).elements())[:limit_diff]
+        only_e = list((ce - cg).elements())[:limit_diff]
         raise AssertionError(
             f"{len(got)} rows vs {len(expected)} expected\nonly in spark: {only_g}\n"
             f"only in sql: {only_e}")

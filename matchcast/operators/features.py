@@ -304,3 +304,18 @@ def total_score_quantiles(games: DataFrame, accuracy: int = 10000) -> DataFrame:
             .select("season", "n_games", F.col("q")[0].cast("double").alias("q25"),
                     F.col("q")[1].cast("double").alias("q50"),
                     F.col("q")[2].cast("double").alias("q75")))
+
+
+def dataset_profile(wide: DataFrame, names: list[str], tournament_weight: float = 3.0) -> DataFrame:
+    """Row counts and each kept feature's non-NULL count and range, one aggregate pass."""
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("weight") == tournament_weight).alias("tournament_rows")]
+    for i, n in enumerate(names):
+        aggs += [F.count(n).alias(f"n{i}"), F.min(n).alias(f"lo{i}"), F.max(n).alias(f"hi{i}")]
+    one = wide.agg(*aggs)
+    stack = ", ".join(f"'{n}', n{i}, lo{i}, hi{i}" for i, n in enumerate(names))
+    return one.selectExpr(
+        "rows", "tournament_rows",
+        f"stack({len(names)}, {stack}) AS (feature, non_null, min, max)").select(
+        "feature", "rows", "tournament_rows", "non_null",
+        F.col("min").cast("double").alias("min"), F.col("max").cast("double").alias("max"))

@@ -46,13 +46,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's files under the shared checkpoint folder."""
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for job outputs.
+
+    ``spark.matchcast.output.dir`` when set, else the checkpoint folder, else
+    the session's warehouse folder; all are locations the cluster shares.
+    """
+    configured = spark.conf.get("spark.matchcast.output.dir", None)
+    if configured:
+        return configured
     root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "no shared folder to write to: set spark.checkpoint.dir on the session")
-    return os.path.join(root, "matchcast", f"{name}-{uuid.uuid4().hex[:12]}")
+    if root:
+        return root
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's files under the shared output folder."""
+    return os.path.join(output_root(spark), "matchcast", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df):

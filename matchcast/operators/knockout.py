@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.columns import percent_text
 from matchcast.operators.scoring import valid_team
+from matchcast.session import cut_lineage
 
 # Stages reported per entrant: 1 = in the main draw (last 64) ... 7 = champion.
 STAGE_COLUMNS = ["p_r64", "p_r32", "p_r16", "p_r8", "p_r4", "p_final", "p_champion"]
@@ -254,8 +255,12 @@ def advancement_probabilities(leaves: DataFrame, pair_probs: DataFrame,
     ``pair_probs`` holds both orientations ``(bracket_id, team_a, team_b, p)``.
     Each round runs two windows over the ordered pairs, partitioned by each
     side in turn, so the plan grows linearly with the rounds and each window
-    partition holds one team's opponents.
+    partition holds one team's opponents. The pairs are hash-partitioned by
+    bracket once; every window's keys start with the bracket, so all fourteen
+    windows reuse that partitioning and only sort locally. A bracket holds at
+    most one pair per two entrants of its bounded field.
     """
+    leaves = cut_lineage(leaves, "leaves")
     la = leaves.select("bracket_id", F.col("team_id").alias("team_a"),
                        F.col("leaf").alias("leaf_a"), F.col("unit").alias("unit_a"))
     lb = leaves.select("bracket_id", F.col("team_id").alias("team_b"),
@@ -268,7 +273,9 @@ def advancement_probabilities(leaves: DataFrame, pair_probs: DataFrame,
                      F.col("leaf_a").isNotNull().alias("placed_a"),
                      F.col("leaf_b").isNotNull().alias("placed_b"))
              .filter(F.col("level").isNotNull())
-             .withColumns({"r_a": F.lit(1.0), "r_b": F.lit(1.0)}))
+             .withColumns({"r_a": F.lit(1.0), "r_b": F.lit(1.0)})
+             .repartition("bracket_id"))
+    pairs = cut_lineage(pairs, "pairs")
     by_a = Window.partitionBy("bracket_id", "team_a")
     by_b = Window.partitionBy("bracket_id", "team_b")
     for k in range(stages):
@@ -287,8 +294,8 @@ def advancement_probabilities(leaves: DataFrame, pair_probs: DataFrame,
             f"stage_{k + 1}": F.col("r_a") * F.col("s_a") * keep_a,
         }).drop("s_a", "s_b")
     stage_cols = [f"stage_{k + 1}" for k in range(stages)]
-    per_team = pairs.groupBy("bracket_id", "team_a").agg(
-        *[F.first(c).alias(c) for c in stage_cols])
+    per_team = cut_lineage(pairs.groupBy("bracket_id", "team_a").agg(
+        *[F.first(c).alias(c) for c in stage_cols]), "reach")
     # A team with no possible opponent at all advances through every round.
     lonely = (leaves.select("bracket_id", F.col("team_id").alias("team_a"), "leaf")
               .join(per_team.select("bracket_id", "team_a"), ["bracket_id", "team_a"], "left_anti")

@@ -66,12 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), "matchcast", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder when one is set.
+def cut_lineage(df, name: str = "stage"):
+    """Materialises a DataFrame so later plans start from stored rows.
 
-    A reliable checkpoint survives lost executors and keeps later plans short.
-    Without a checkpoint folder the DataFrame is returned unchanged.
+    Uses a reliable checkpoint in the shared checkpoint folder when the
+    session names one, else writes a Parquet table under the shared output
+    folder and reads it back. Either survives lost executors, and both keep
+    plans that reuse a result several times from re-planning its lineage.
     """
-    if checkpoint_root(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_root(spark) is not None:
+        return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -318,14 +318,16 @@ def gbt_regressor(params: dict, seed: int = 42, weight_col: str = "weight") -> G
 
     Spark gives the first tree full weight and later ones ``stepSize``, with
     gradients of twice the residual; half the learning rate keeps the
-    shrinkage comparable to a learner that starts from the mean.
+    shrinkage comparable to a learner that starts from the mean. Node ids
+    are cached between levels so deeper trees do not re-walk earlier ones.
     """
     return GBTRegressor(featuresCol="features", labelCol="label", weightCol=weight_col,
                         predictionCol="prediction", lossType="squared",
                         maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
                         stepSize=float(params["learning_rate"]) / 2.0,
                         subsamplingRate=float(params["subsample"]),
-                        minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed)
+                        minInstancesPerNode=int(params["min_samples_leaf"]), seed=seed,
+                        cacheNodeIds=True)
 
 
 # ---------------------------------------------------------------- grids

@@ -28,7 +28,7 @@ class Trainer:
     """Fitting state for one data folder and target season."""
 
     def __init__(self, league: League, target: int = 2024, folds: int = 5,
-                 parallelism: int = 8):
+                 parallelism: int = 16):
         self.league, self.target, self.folds, self.parallelism = league, target, folds, parallelism
         self.spark = league.spark
         self._grids: dict = {}

@@ -83,14 +83,120 @@ class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
 
 def column_medians(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> dict:
-    """Median of each column over its non-NULL values, one aggregate pass."""
+    """Median of each column over its non-NULL values.
+
+    A positive ``relative_error`` takes one ``percentile_approx`` pass. Zero
+    gives the exact median through ``exact_medians``, whose memory does not
+    grow with the row count.
+    """
     if relative_error > 0:
         acc = max(1, int(round(1.0 / relative_error)))
         aggs = [F.percentile_approx(F.col(c).cast("double"), 0.5, acc).alias(c) for c in cols]
-    else:
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in cols}
+        row = df.agg(*aggs).first()
+        return {c: (None if row[c] is None else float(row[c])) for c in cols}
+    return exact_medians(df, cols)
+
+
+def exact_medians(df: DataFrame, cols: list[str], bins: int = 1024,
+                  small: int = 50_000) -> dict:
+    """Exact median of each column, the mean of the two middle values for an even count.
+
+    Each middle rank is found by narrowing a closed value interval: every pass
+    counts the values of each open interval in ``bins`` equal bins, with the
+    smallest and largest value per bin (one aggregate for all columns,
+    combined map-side), and the driver keeps the bin that holds the rank, so
+    the next interval is bounded by real values and nothing is lost to
+    rounding. An interval holding at most ``small`` values is then counted per
+    distinct value and read directly. The driver holds at most ``bins`` rows
+    per column and rank, whatever the data size.
+    """
+    x = [F.col(c).cast("double") for c in cols]
+    x = [F.when(~F.isnan(v), v) for v in x]
+    stats = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(x)],
+                   *[F.min(v).alias(f"lo{i}") for i, v in enumerate(x)],
+                   *[F.max(v).alias(f"hi{i}") for i, v in enumerate(x)]).first()
+    # One search per (column, 0-based rank): [lo, hi] holds ``count`` values
+    # including the rank, and ``below`` values lie under lo.
+    searches, found = {}, {}
+    for i in range(len(cols)):
+        n = stats[f"n{i}"]
+        for k in sorted({(n - 1) // 2, n // 2}) if n else []:
+            searches[(i, k)] = (float(stats[f"lo{i}"]), float(stats[f"hi{i}"]), 0, n)
+    while searches:
+        settled = {key: s[0] for key, s in searches.items() if s[0] == s[1]}
+        found.update(settled)
+        direct = {key: s for key, s in searches.items()
+                  if key not in settled and (s[3] <= small or (s[1] - s[0]) / bins == 0)}
+        found.update(_values_in(df, x, direct) if direct else {})
+        narrow = {key: s for key, s in searches.items() if key not in settled and key not in direct}
+        searches = _narrowed(df, x, narrow, bins) if narrow else {}
+    out = {}
+    for i, c in enumerate(cols):
+        vals = [found[key] for key in sorted(found) if key[0] == i]
+        out[c] = (vals[0] + vals[-1]) / 2.0 if vals else None
+        if len(vals) == 1:
+            out[c] = vals[0]
+    return out
+
+
+def _intervals(searches: dict) -> dict:
+    """Distinct (column, lo, hi) intervals of the searches, numbered; ranks that share one are scanned once."""
+    ids: dict = {}
+    for (i, _), (lo, hi, _, _) in searches.items():
+        ids.setdefault((i, lo, hi), len(ids))
+    return ids
+
+
+def _hits(df: DataFrame, x: list, ids: dict, value) -> DataFrame:
+    """One row per value inside an interval: its id, ``value(v, lo, hi)`` as ``k``, and ``v``."""
+    parts = []
+    for (i, lo, hi), sid in ids.items():
+        inside = (x[i] >= F.lit(lo)) & (x[i] <= F.lit(hi))
+        parts.append(F.when(inside, F.struct(F.lit(sid).alias("s"),
+                                             value(x[i], lo, hi).alias("k"), x[i].alias("v"))))
+    return df.select(F.inline(F.filter(F.array(*parts), lambda e: e.isNotNull())))
+
+
+def _walk(searches: dict, ids: dict, per: dict, pick) -> dict:
+    """For each search, the first group (in key order) whose running count passes its rank."""
+    out = {}
+    for key, (lo, hi, below, _) in searches.items():
+        seen = below
+        for item in sorted(per.get(ids[(key[0], lo, hi)], [])):
+            m = item[1]
+            if seen + m > key[1]:
+                out[key] = pick(item, seen)
+                break
+            seen += m
+    return out
+
+
+def _narrowed(df: DataFrame, x: list, searches: dict, bins: int) -> dict:
+    """Each search's interval cut down to the bin that holds its rank."""
+    def bin_of(v, lo, hi):
+        width = (hi - lo) / bins
+        return F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+
+    ids = _intervals(searches)
+    rows = (_hits(df, x, ids, bin_of).groupBy("s", "k")
+            .agg(F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .collect())
+    per: dict = {}
+    for r in rows:
+        per.setdefault(r["s"], []).append((r["k"], r["m"], r["lo"], r["hi"]))
+    return _walk(searches, ids, per,
+                 lambda item, seen: (float(item[2]), float(item[3]), seen, item[1]))
+
+
+def _values_in(df: DataFrame, x: list, searches: dict) -> dict:
+    """The value at each search's rank, from the few values inside its interval."""
+    ids = _intervals(searches)
+    rows = _hits(df, x, ids, lambda v, lo, hi: v).groupBy("s", "k").agg(
+        F.count(F.lit(1)).alias("m")).collect()
+    per: dict = {}
+    for r in rows:
+        per.setdefault(r["s"], []).append((r["k"], r["m"]))
+    return _walk(searches, ids, per, lambda item, seen: float(item[0]))
 
 
 class ZScalerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -361,9 +467,10 @@ def spread_pipeline(preprocessing: PipelineModel, regressor_model) -> PipelineMo
     return PipelineModel(stages=list(preprocessing.stages) + [regressor_model])
 
 
-def fit_family(train: DataFrame, family: str, params: dict, cols: list[str]) -> PipelineModel:
-    """Fits preprocessing and one family's regressor on raw training rows."""
-    pre = fit_preprocessing(train, cols)
+def fit_family(train: DataFrame, family: str, params: dict, cols: list[str],
+               pre: PipelineModel | None = None) -> PipelineModel:
+    """Fits preprocessing (unless already fitted on ``train``) and one family's regressor."""
+    pre = pre or fit_preprocessing(train, cols)
     prepared = pre.transform(train).select("features", "label", "weight").cache()
     try:
         return spread_pipeline(pre, fit_regressor(prepared, family, params))

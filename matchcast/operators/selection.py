@@ -72,14 +72,16 @@ def _pool(parallelism: int):
 
 
 def grid_search(train: DataFrame, valid: DataFrame, family: str, grid: list[dict],
-                cols: list[str], parallelism: int = 8) -> tuple[DataFrame, dict]:
+                cols: list[str], parallelism: int = 8,
+                pre: PipelineModel | None = None) -> tuple[DataFrame, dict]:
     """Validation error of every candidate; returns (results, best params).
 
     Scored by unweighted mean squared error on the validation rows; rank 1 is
-    the lowest error, ties in grid order.
+    the lowest error, ties in grid order. ``pre`` is preprocessing already
+    fitted on ``train``, shared by every family tuned on the same split.
     """
     spark = train.sparkSession
-    pre = MD.fit_preprocessing(train, cols)
+    pre = pre or MD.fit_preprocessing(train, cols)
     tr = pre.transform(train).select("features", "label", "weight").cache()
     va = pre.transform(valid).select("features", "label", F.lit(1.0).alias("weight")).cache()
     try:

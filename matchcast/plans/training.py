@@ -59,16 +59,22 @@ class Trainer:
     def split(self):
         return SEL.tuning_split(self.frame, self.target, self.folds)
 
+    @cached_property
+    def split_preprocessing(self):
+        """Imputation and scaling fitted once on the tuning split's training rows."""
+        return MD.fit_preprocessing(self.split[0], self.cols)
+
     def grid(self, family: str) -> tuple[DataFrame, dict]:
         if family not in self._grids:
             train, valid, _ = self.split
+            pre = self.split_preprocessing
             if family == "ols":
-                model = MD.fit_family(train, "ols", {}, self.cols)
+                model = MD.fit_family(train, "ols", {}, self.cols, pre)
                 mse = SEL._mse(model.transform(valid))
                 self._grids[family] = (SEL._ranked(self.spark, [{}], [mse]), {})
             else:
                 self._grids[family] = SEL.grid_search(train, valid, family, MD.GRIDS[family],
-                                                      self.cols, self.parallelism)
+                                                      self.cols, self.parallelism, pre)
         return self._grids[family]
 
     def refit(self, family: str):

@@ -324,8 +324,9 @@ class LinearSVRModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return df.withColumn("prediction", pred)
 
 
-def _svr_partials(cands: np.ndarray, cs: np.ndarray, eps: np.ndarray, dim: int, delta: float):
-    """Per-partition IRLS partial sums for every candidate (runs inside tasks)."""
+def _svr_partials(cands: np.ndarray, cs: np.ndarray, eps: np.ndarray, dim: int, delta: float,
+                  active: list[int]):
+    """Per-partition IRLS partial sums for the still-active candidates (runs inside tasks)."""
     iu = np.triu_indices(dim)
 
     def fn(batches):
@@ -340,7 +341,7 @@ def _svr_partials(cands: np.ndarray, cs: np.ndarray, eps: np.ndarray, dim: int,
             X = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
             y = pdf["label"].to_numpy()
             w = pdf["weight"].to_numpy()
-            for k in range(len(cs)):
+            for k in active:
                 r = y - X @ cands[k]
                 loss[k] += float(np.sum(w * np.maximum(0.0, np.abs(r) - eps[k])))
                 a = 1.0 / np.maximum(np.abs(r - eps[k]), delta)
@@ -349,8 +350,8 @@ def _svr_partials(cands: np.ndarray, cs: np.ndarray, eps: np.ndarray, dim: int,
                 h[k] += X.T @ (w * (a * (y - eps[k]) + b * (y + eps[k])))
         if seen:
             yield pd.DataFrame({
-                "cand": np.arange(len(cs), dtype=np.int64),
-                "part": [np.concatenate([G[k][iu], h[k], [loss[k]]]) for k in range(len(cs))],
+                "cand": np.array(active, dtype=np.int64),
+                "part": [np.concatenate([G[k][iu], h[k], [loss[k]]]) for k in active],
             })
 
     return fn
@@ -363,7 +364,7 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
     Minimises ``1/2 ||(b, b0)||^2 + C * sum w * max(0, |y - xb - b0| - eps)``
     (the intercept is penalised like a feature of constant 1) by iteratively
     reweighted least squares. Each iteration is one distributed pass: every
-    partition adds, for every candidate, its rows' weighted Gram matrix and
+    partition adds, for every candidate not yet converged, its rows' weighted Gram matrix and
     right-hand side, Spark sums the partials per candidate, and the driver
     solves one small system per candidate. Training rows never leave the
     executors.
@@ -380,11 +381,12 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
     prev = np.full(len(grid), np.inf)
     active = np.ones(len(grid), dtype=bool)
     for _ in range(max_iter):
-        parts = rows.mapInPandas(_svr_partials(beta, cs, eps, dim, delta), schema)
+        todo = [int(k) for k in np.flatnonzero(active)]
+        parts = rows.mapInPandas(_svr_partials(beta, cs, eps, dim, delta, todo), schema)
         sums = (parts.groupBy("cand").agg(Summarizer.sum(array_to_vector("part")).alias("s"))
                 .collect())
         new_beta = beta.copy()
-        objective = np.zeros(len(grid))
+        objective = prev.copy()
         for r in sums:
             k = int(r["cand"])
             v = r["s"].toArray()
@@ -394,9 +396,8 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
             G = G + G.T - np.diag(np.diag(G))
             h = v[m:m + dim]
             objective[k] = 0.5 * float(beta[k] @ beta[k]) + cs[k] * v[m + dim]
-            if active[k]:
-                A = np.eye(dim) + 0.5 * cs[k] * G
-                new_beta[k] = np.linalg.solve(A, 0.5 * cs[k] * h)
+            A = np.eye(dim) + 0.5 * cs[k] * G
+            new_beta[k] = np.linalg.solve(A, 0.5 * cs[k] * h)
         change = np.abs(prev - objective) / np.maximum(np.abs(objective), 1e-12)
         active &= change > tol
         prev = objective

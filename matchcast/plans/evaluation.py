@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.columns import spread_to_prob
 from matchcast.operators import features as FE
+from matchcast.operators import market as MK
 from matchcast.operators import metrics as M
 from matchcast.operators.scoring import StandInModel
 from matchcast.plans.league import League
+from matchcast.sources.tables import read_table
 
 
 def stand_in_inputs(league: League) -> DataFrame:
@@ -70,3 +72,9 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return model.spread(df["home_win_percentage"], df["away_win_percentage"])
 
     return M.permutation_importance(rows, ["home_win_percentage", "away_win_percentage"], predict)
+
+
+def market_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in model against the consensus betting line, per season, on games with a line."""
+    return MK.market_vs_model(stand_in_scores(League(spark, data_dir)),
+                              read_table(spark, data_dir, "odds_feed"))

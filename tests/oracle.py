@@ -59,8 +59,37 @@ def assert_same(df, sql: str, data_dir: str, places: int = 6, limit_diff: int =
     got = rows_of([tuple(r) for r in df.collect()], places)
     if Counter(got) != Counter(expected):
         cg, ce = Counter(got), Counter(expected)
-        only_g = list((cg - ce).elements())[:limit_diff]
-        only_e = list((ce - cg).elements())[:limit_diff]
+        only_g, only_e = _unpaired(list((cg - ce).elements()), list((ce - cg).elements()),
+                                   1.5 * 10.0 ** -places)
+        if not only_g and not only_e:
+            return
+        only_g, only_e = only_g[:limit_diff], only_e[:limit_diff]
         raise AssertionError(
             f"{len(got)} rows vs {len(expected)} expected\nonly in spark: {only_g}\n"
             f"only in sql: {only_e}")
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _unpaired(got: list, expected: list, tol: float) -> tuple[list, list]:
+    """Rows left after pairing each with a row of the other side equal up to one rounding unit.
+
+    Rounding to fixed places can split two values a hair apart across a
+    rounding boundary; such rows still pair here.
+    """
+    left = list(expected)
+    rest = []
+    for g in got:
+        for i, e in enumerate(left):
+            if _close(g, e, tol):
+                del left[i]
+                break
+        else:
+            rest.append(g)
+    return rest, left

@@ -7,8 +7,9 @@ library's DataFrame plan, DuckDB runs the SQL over the same Parquet tables.
 import pytest
 
 from matchcast.operators import features_sql as FSQL
+from matchcast.operators import market as MK
 from matchcast.operators import normalize as N
-from matchcast.plans import features, ingest
+from matchcast.plans import evaluation, features, ingest
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
 
@@ -34,6 +35,8 @@ CASES = {
     "event_weights": (features.event_weights, FSQL.EVENT_WEIGHTS_SQL),
     "temporal_split": (features.temporal_split, FSQL.TEMPORAL_SPLIT_SQL),
     "expanding_folds": (features.expanding_folds, FSQL.EXPANDING_FOLDS_SQL),
+    "market_baseline_metrics": (evaluation.market_baseline_metrics,
+                                MK.MARKET_BASELINE_METRICS_SQL),
 }
 
 

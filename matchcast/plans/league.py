@@ -4,12 +4,22 @@ Queries that need the same intermediate tables (games, team features,
 conference statistics, the training frame) take them from one ``League``, so
 the plan for each is written in one place. Nothing is computed until an
 action runs.
+
+The clean tables and the full game dataset are persisted (memory, spilling
+to disk): the dataset feeds both the sparse-column report and the training
+frame, and one query plan
+uses the games table three or four times (features, conference tags,
+weights) and the team-season feeds even more often, and without the cache
+each use would rescan and re-deduplicate its feed. Spark matches cached plans
+by content, so queries of the same folder in one session share them. A lost
+executor's blocks are rebuilt from lineage.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +44,21 @@ class League:
     # ---- clean tables
     @cached_property
     def games(self) -> DataFrame:
-        return N.normalize_games(self.raw("game_feed"))
+        return N.normalize_games(self.raw("game_feed")).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def team_stats(self) -> DataFrame:
-        return N.normalize_team_stats(self.raw("team_season_feed"))
+        return N.normalize_team_stats(self.raw("team_season_feed")).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def standings(self) -> DataFrame:
-        return N.normalize_standings(self.raw("standings_feed"))
+        return N.normalize_standings(self.raw("standings_feed")).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def rankings(self) -> DataFrame:
-        return N.normalize_rankings(self.raw("ranking_feed"))
+        return N.normalize_rankings(self.raw("ranking_feed")).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def bracket(self) -> DataFrame:
@@ -91,7 +103,7 @@ class League:
         """The game dataset with both sides' conference features and weights."""
         ds = FE.add_conference_sides(self.game_dataset, self.conference_features)
         w = FE.event_weights(self.games, self.tournament_weight).select("id", "weight")
-        return ds.join(w, "id", "left")
+        return ds.join(w, "id", "left").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def candidate_columns(self) -> list[str]:

@@ -7,10 +7,10 @@ action runs.
 
 The clean tables and the full game dataset are persisted (memory, spilling
 to disk): the dataset feeds both the sparse-column report and the training
-frame, and one query plan
-uses the games table three or four times (features, conference tags,
-weights) and the team-season feeds even more often, and without the cache
-each use would rescan and re-deduplicate its feed. Spark matches cached plans
+frame, and one query plan uses the games table three or four times
+(features, conference tags, weights) and the team-season feeds even more
+often, and without the cache each use would rescan and re-deduplicate its
+feed. Spark matches cached plans
 by content, so queries of the same folder in one session share them. A lost
 executor's blocks are rebuilt from lineage.
 """

@@ -413,3 +413,59 @@ def validate_bracket(bracket: DataFrame) -> DataFrame:
     structs = [F.struct(F.lit(n).alias("check"), ok.alias("passed"),
                         d.cast("int").alias("detail")) for n, ok, d in checks]
     return t.select("bracket_id", F.inline(F.array(*structs)), complete.alias("complete"))
+
+
+# ---------------------------------------------------------------- upsets
+
+def decided_first_round(bracket: DataFrame) -> DataFrame:
+    """Finished first-round games as (winner, loser) rows with seeds and scores.
+
+    The winner flag decides; where it is NULL the higher score does. A game
+    counts as finished when its status is ``post`` and both scores are in.
+    """
+    done = bracket.filter((F.col("round") == 1)
+                          & (F.lower(F.trim(F.col("status"))) == "post")
+                          & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+                          & valid_team("home_team_id") & valid_team("away_team_id"))
+    home_won = F.coalesce(F.col("home_winner"), F.col("home_score") > F.col("away_score"))
+    fields = [("team_id", "team_id"), ("team_name", "name"), ("seed", "seed"), ("score", "score")]
+
+    def side(role: str, first: str, second: str) -> list:
+        return [F.when(home_won, F.col(f"{first}_{src}")).otherwise(F.col(f"{second}_{src}"))
+                .alias(f"{role}_{dst}") for src, dst in fields]
+
+    return done.select("bracket_id", "season", "game_id", "bracket_location",
+                       *side("winner", "home", "away"), *side("loser", "away", "home"))
+
+
+def first_round_upsets(games: DataFrame) -> DataFrame:
+    """Decided first-round games that the worse (numerically higher) seed won."""
+    return (games.filter(F.col("winner_seed") > F.col("loser_seed"))
+            .withColumn("seed_gap", F.col("winner_seed") - F.col("loser_seed")))
+
+
+# First-round upsets of the slot table, without the model's probability.
+FIRST_ROUND_UPSETS_SQL = """
+WITH done AS (
+  SELECT *, coalesce(home_winner, home_score > away_score) AS home_won
+  FROM bracket
+  WHERE round = 1 AND lower(trim(status)) = 'post'
+    AND home_score IS NOT NULL AND away_score IS NOT NULL
+    AND home_team_id IS NOT NULL AND home_team_id <> 0
+    AND away_team_id IS NOT NULL AND away_team_id <> 0
+), sides AS (
+  SELECT bracket_id, season, game_id, bracket_location,
+         CASE WHEN home_won THEN home_team_id ELSE away_team_id END AS winner_team_id,
+         CASE WHEN home_won THEN home_team_name ELSE away_team_name END AS winner_name,
+         CASE WHEN home_won THEN home_seed ELSE away_seed END AS winner_seed,
+         CASE WHEN home_won THEN home_score ELSE away_score END AS winner_score,
+         CASE WHEN home_won THEN away_team_id ELSE home_team_id END AS loser_team_id,
+         CASE WHEN home_won THEN away_team_name ELSE home_team_name END AS loser_name,
+         CASE WHEN home_won THEN away_seed ELSE home_seed END AS loser_seed,
+         CASE WHEN home_won THEN away_score ELSE home_score END AS loser_score
+  FROM done
+)
+SELECT *, winner_seed - loser_seed AS seed_gap
+FROM sides
+WHERE winner_seed > loser_seed
+"""

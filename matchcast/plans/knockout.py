@@ -145,3 +145,26 @@ def forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def bracket_view(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return K.bracket_view(t.bracket, t.positions)
+
+
+def upset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-round upsets and the chance the stand-in model gave the winner.
+
+    Every decided first-round game that the worse seed won, with both teams'
+    seeds, names and scores, the seed gap, and ``winner_prob``: the model's
+    neutral-site probability that the eventual winner beats the loser, NULL
+    when either team lacks season features. A well-calibrated model gives
+    upsets low but not tiny probabilities; many near-zero values point at
+    overconfidence. Only the two teams of each game are scored, so the work
+    grows with the number of games, not with the square of the field.
+    """
+    t = _t(spark, data_dir)
+    upsets = K.first_round_upsets(K.decided_first_round(t.bracket))
+    pairs = upsets.select("bracket_id", "game_id", "season",
+                          F.col("winner_team_id").alias("team_a"),
+                          F.col("loser_team_id").alias("team_b"))
+    probs = S.neutral_scores(pairs, t.features, t.model).select(
+        "bracket_id", "game_id",
+        F.when(F.col("known"), F.col("p_a")).alias("winner_prob"))
+    return upsets.join(probs, ["bracket_id", "game_id"], "left").select(
+        *upsets.columns, "winner_prob")

@@ -319,3 +319,44 @@ def dataset_profile(wide: DataFrame, names: list[str], tournament_weight: float
         f"stack({len(names)}, {stack}) AS (feature, non_null, min, max)").select(
         "feature", "rows", "tournament_rows", "non_null",
         F.col("min").cast("double").alias("min"), F.col("max").cast("double").alias("max"))
+
+
+# ---------------------------------------------------------------- player depth
+
+# Minutes per game from which a player counts as part of the rotation.
+ROTATION_MINUTES = 10.0
+
+
+def player_depth_features(raw_players: DataFrame) -> DataFrame:
+    """Scoring concentration and rotation depth per team-season from player lines.
+
+    Each (player, team, season) keeps its newest line by ``fetched_at`` (ties
+    broken by points, minutes text, games played). Rows without a player id
+    are dropped; a NULL points or minutes value leaves the player counted but
+    out of that measure. Columns: ``players``, ``rotation_players`` (at least
+    ``ROTATION_MINUTES`` minutes per game), ``team_points`` (sum of per-game
+    points), ``top_scorer_share`` (largest scorer over the sum),
+    ``scoring_concentration`` (sum of squared shares, 1 for a one-man team)
+    and ``effective_scorers`` (its inverse). Shares are NULL when the team has
+    no points. Every measure is an algebraic aggregate, so Spark combines it
+    map-side and a team-season with very many lines costs no more memory.
+    """
+    lines = raw_players.select(
+        F.col("player.id").alias("player_id"), F.col("team.id").alias("team_id"), "season",
+        "fetched_at", "pts", "min", "games_played").filter(F.col("player_id").isNotNull())
+    latest = N.latest_per_key(lines, ["player_id", "team_id", "season"])
+    minutes = F.expr("try_cast(trim(min) AS DOUBLE)")
+    pts = F.col("pts")
+    agg = latest.groupBy("team_id", "season").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(minutes >= ROTATION_MINUTES).alias("rotation_players"),
+        F.sum(pts).alias("team_points"),
+        F.max(pts).alias("_top"),
+        F.sum(pts * pts).alias("_sq"))
+    total = F.when(F.col("team_points") > 0, F.col("team_points"))
+    hhi = F.col("_sq") / (total * total)
+    return agg.select(
+        "team_id", "season", "players", "rotation_players", "team_points",
+        (F.col("_top") / total).alias("top_scorer_share"),
+        hhi.alias("scoring_concentration"),
+        (F.lit(1.0) / hhi).alias("effective_scorers"))

@@ -126,3 +126,27 @@ cutoffs AS (SELECT (least(5, n_seasons - 1) - r)::INTEGER AS fold, season AS cut
 SELECT c.fold, c.cutoff_season, g.id,
        CASE WHEN g.season < c.cutoff_season THEN 'train' ELSE 'test' END AS role
 FROM games g JOIN cutoffs c ON g.season <= c.cutoff_season"""
+
+# Scoring concentration and rotation depth per team-season from player lines.
+PLAYER_DEPTH_FEATURES_SQL = """
+WITH lines AS (
+  SELECT player.id AS player_id, team.id AS team_id, season, fetched_at, pts, min, games_played
+  FROM player_season_feed WHERE player.id IS NOT NULL),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY player_id, team_id, season
+      ORDER BY fetched_at DESC NULLS LAST, pts DESC NULLS LAST, min DESC NULLS LAST,
+               games_played DESC NULLS LAST) AS rn
+    FROM lines) WHERE rn = 1),
+agg AS (
+  SELECT team_id, season, count(*) AS players,
+         count(*) FILTER (WHERE try_cast(trim(min) AS DOUBLE) >= 10.0) AS rotation_players,
+         sum(pts) AS team_points, max(pts) AS top, sum(pts * pts) AS sq
+  FROM latest GROUP BY team_id, season)
+SELECT team_id, season, players, rotation_players, team_points,
+       top / CASE WHEN team_points > 0 THEN team_points END AS top_scorer_share,
+       sq / (CASE WHEN team_points > 0 THEN team_points END) ^ 2 AS scoring_concentration,
+       1.0 / (sq / (CASE WHEN team_points > 0 THEN team_points END) ^ 2) AS effective_scorers
+FROM agg
+"""

@@ -23,6 +23,11 @@ def team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return League(spark, data_dir).team_features
 
 
+def player_depth_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season scoring concentration and rotation depth from player lines."""
+    return FE.player_depth_features(League(spark, data_dir).raw("player_season_feed"))
+
+
 def conference_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return League(spark, data_dir).membership
 

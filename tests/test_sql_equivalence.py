@@ -26,6 +26,7 @@ CASES = {
     "latest_ranks": (features.latest_ranks, FSQL.LATEST_RANKS_SQL),
     "poll_ranks": (features.poll_ranks, FSQL.POLL_RANKS_SQL),
     "team_features": (features.team_features, FSQL.TEAM_FEATURES_SQL),
+    "player_depth_features": (features.player_depth_features, FSQL.PLAYER_DEPTH_FEATURES_SQL),
     "conference_membership": (features.conference_membership, FSQL.CONFERENCE_MEMBERSHIP_SQL),
     "tag_conference_games": (features.tag_conference_games, FSQL.TAG_CONFERENCE_GAMES_SQL),
     "conference_pace_depth": (features.conference_pace_depth, FSQL.CONFERENCE_PACE_DEPTH_SQL),

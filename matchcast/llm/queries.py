@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import decision_list, quality
+from matchcast.llm import benchmark_overlap, decision_list, quality
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -55,3 +55,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.add_scores(counted, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items, and the items."""
+    found = benchmark_overlap.benchmark_overlap(table(spark, data_dir, "documents"),
+                                                table(spark, data_dir, "benchmark"))
+    n_hit = F.size("hit_words").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+

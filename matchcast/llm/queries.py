@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import benchmark_overlap, decision_list, near_duplicates as near_duplicates_, quality
+from matchcast.llm import benchmark_overlap, decision_list, near_duplicates as near_duplicates_, packing, quality
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -71,3 +71,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = near_duplicates_.near_duplicate_classes(table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens, with a checksum of their ids."""
+    return packing.pack(table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import benchmark_overlap, decision_list, near_duplicates as near_duplicates_, packing, quality
+from matchcast.llm import benchmark_overlap, decision_list, near_duplicates as near_duplicates_, packing, quality, secrets
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -77,3 +77,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the patterns' spans, and all spans."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found, name = secrets.add_secrets(docs, secrets.train_ratios(secrets.labelled_tokens(docs)))
+    counts = {f"n_{kind}": F.size(F.filter(name, secrets.is_kind(kind))).cast("long")
+              for kind in secrets.PATTERNS}
+    based = F.filter(name, lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[c.alias(k) for k, c in counts.items()],
+                        F.sha2(secrets.listed(based), 256).alias("base_sha256"),
+                        secrets.listed(F.col(name)).alias("spans"))
+

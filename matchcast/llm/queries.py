@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import benchmark_overlap, decision_list, near_duplicates as near_duplicates_, packing, quality, secrets
+from matchcast.llm import (benchmark_overlap, decision_list, main_text, near_duplicates as near_duplicates_, packing, quality,
+                           secrets)
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -89,3 +90,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(secrets.listed(based), 256).alias("base_sha256"),
                         secrets.listed(F.col(name)).alias("spans"))
 
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = main_text.add_main_text(table(spark, data_dir, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+

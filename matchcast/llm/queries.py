@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm import (benchmark_overlap, decision_list, main_text, near_duplicates as near_duplicates_, packing, quality,
-                           secrets)
+                           repeats, secrets)
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = main_text.add_main_text(table(spark, data_dir, "pages"), ["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that earlier documents already hold, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+

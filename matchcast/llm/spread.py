@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.session import cut_lineage
+from matchcast.session import cut_lineage, work_dir
 
-#: Rows of one or two numbers that may be sent to every executor (tens of MB at most).
-BROADCAST_ROWS = 500_000
+#: Numbers that may be sent to every executor (tens of MB at most).
+BROADCAST_VALUES = 1_000_000
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Marks a stored table of ids for broadcast if it has few enough rows; else it is shuffled."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """Marks a stored table for broadcast if it is small enough; else it is shuffled.
+
+    ``values`` says how many numbers a row holds, one if not given.
+    """
+    total = df.agg(F.sum(values if values is not None else F.lit(1))).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_VALUES else df
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -36,3 +40,10 @@ def components(edges: DataFrame) -> DataFrame:
         labels = stepped.select("node", "component")
         if not stepped.where("old <> component").limit(1).count():
             return labels
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to a new shared folder and reads it back; smaller on disk than a checkpoint."""
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm import (benchmark_overlap, decision_list, main_text, near_duplicates as near_duplicates_, packing, quality,
-                           repeats, secrets)
+                           repeats, secrets, toxicity)
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -47,16 +47,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         base_failed.alias("base_failed"), (~base_failed & decision_list.keeps(rules)).alias("kept"))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, quality.QualityModel]:
+    """Stored counts of all documents and the classifier fitted outside the held-out fifth of the ids."""
+    counted = _counted(docs)
+    known = labels.where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return counted, quality.fit_quality(counted.join(known, "doc_id"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document's quality; a fifth of the ids is held out from fitting."""
-    known = table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0) \
-        .select("doc_id", F.col("quality").alias("label"))
-    counted = _counted(table(spark, data_dir, "documents"))
-    model = quality.fit_quality(counted.join(known, "doc_id"))
+    counted, model = quality_model(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     scored = quality.add_scores(counted, model)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in ten-word windows of benchmark items, and the items."""
     found = benchmark_overlap.benchmark_overlap(table(spark, data_dir, "documents"),
@@ -102,3 +107,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(table(spark, data_dir, "documents"))
     return found.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
 
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document's toxicity; a third of the ids is held out from fitting."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    known = table(spark, data_dir, "labels").where((fold("doc_id", 3) != 1) & F.col("toxic").isNotNull()) \
+        .select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(*toxicity.sample_labelled(docs, known))
+    scored, name = toxicity.add_toxicity(docs, model, ["doc_id"])
+    score = F.col(f"{name}.score")
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"),
+                         (score >= 0.7).cast("int").alias("predicted"), F.size(f"{name}.starts").alias("n_toxic_words"))

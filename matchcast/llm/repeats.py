@@ -5,14 +5,15 @@ a growing offset ranks a longer prefix, until it has 50 bytes. Ranking every
 byte of a corpus this way would write many times its size, so three things keep
 the work small and the result exact:
 
-* Only some positions are ranked first: in each 50-byte string, the 20-byte
+* Only some positions are ranked first: in each 50-byte string, the 16-byte
   prefix with the lowest fingerprint. Equal strings choose the same place in
   them. Neighbouring strings that share it form a stretch.
 * Spark sorts stretches by that prefix's rank and by the rank of all their
   bytes. A prefix found in one place only is unique and drops out. A stretch
   that an earlier document has in full is a repeat in full.
-* Only stretches that agree in their prefix and not in all their bytes go on:
-  the strings in them are ranked by doubling and sorted again.
+* Stretches that agree in their prefix and not in all their bytes may still share
+  some strings. They go on only if they also agree in a longer part, to the left
+  or right of the prefix: the strings in them are ranked by doubling and sorted again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from matchcast.llm.arrow_text import Fingerprints, byte_values, mix, text_slices
 from matchcast.llm.spread import small_side, stored
 
 LENGTH = 50
-PREFIX = 20
+PREFIX = 16
+#: Strings that start at least this far before the chosen prefix share what is left of it, the others what is right.
+HALF = (LENGTH - PREFIX) // 2
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -45,7 +48,8 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """Stretches of 50-byte strings around a chosen prefix, in the order of the texts.
 
     Gives the text, the first string's start in it, the number of strings, the
-    prefix's fingerprint and that of the whole stretch.
+    prefix's fingerprint, that of the whole stretch and, in 16 bits each, those
+    of the longer parts that its strings share on either side (0 if it has none there).
     """
     prints = Fingerprints(byte_values()[data])
     at = np.arange(max(0, len(data) - PREFIX + 1))
@@ -65,7 +69,13 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     count = np.diff(np.append(np.searchsorted(np.flatnonzero(usable), first), usable.sum()))
     text = np.searchsorted(starts, first, "right") - 1
     whole = prints.spans(first, first + count - 1 + LENGTH) + mix((chosen[first] - first).astype(np.uint64) * _ODD)
-    return {"text": text, "start": first - starts[text], "strings": count, "prefix": prefix[chosen[first]], "whole": whole}
+    anchor = chosen[first]
+    sides = np.zeros(len(first), np.int64)
+    for present, begin, end, place in ((anchor - first >= HALF, anchor - HALF, anchor + PREFIX, 16),
+                                       (anchor - first - count + 1 < HALF, anchor, anchor + LENGTH - HALF + 1, 0)):
+        at = np.flatnonzero(present)
+        sides[at] |= ((prints.spans(begin[at], end[at]) >> np.uint64(48)) | np.uint64(1)).astype(np.int64) << place
+    return {"text": text, "sides": sides, "start": first - starts[text], "strings": count, "prefix": prefix[chosen[first]], "whole": whole}
 
 
 def doubled_ranks(data: np.ndarray) -> np.ndarray:
@@ -108,18 +118,31 @@ def _sorted_stretches(docs: DataFrame) -> DataFrame:
             known = np.zeros(len(whole), bool)
             known[order] = owner > np.repeat(owner[group], np.diff(np.append(group, len(whole))))
             prefix = np.where(known, mix(rows["start"].astype(np.uint64) + rows["doc_id"].astype(np.uint64) * _ODD), rows["prefix"])
+            place = rows["start"] << 8 | rows["strings"] << 1 | known
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (prefix.view(np.int64), rows["whole"].view(np.int64), rows["doc_id"],
-                                       rows["start"].astype(np.int32), rows["strings"].astype(np.int16), known)],
-                ["prefix", "whole", "doc_id", "start", "strings", "known"])
-
-    found = docs.mapInArrow(find, "prefix long, whole long, doc_id long, start int, strings short, known boolean")
-    alike, same = Window.partitionBy("prefix", "known"), Window.partitionBy("prefix", "known", "whole")
-    ranked = found.select("*", F.min("doc_id").over(same).alias("first_id"),
-                          F.min("whole").over(alike).alias("low"), F.max("whole").over(alike).alias("high"))
-    repeats = F.col("known") | (F.col("doc_id") > F.col("first_id"))
-    return stored(ranked.where(repeats | (F.col("low") < F.col("high")))
-                  .select("doc_id", "start", "strings", repeats.alias("repeats")), "stretches")
+                [pa.array(x) for x in (prefix.view(np.int64), rows["whole"].view(np.int64), rows["sides"], rows["doc_id"], place)],
+                ["prefix", "whole", "sides", "doc_id", "place"])
+
+    found = docs.mapInArrow(find, "prefix long, whole long, sides long, doc_id long, place long")
+    alike, same = Window.partitionBy("prefix"), Window.partitionBy("prefix", "whole")
+    ranked = found.select("*", F.min("doc_id").over(same).alias("first_id"), F.min("whole").over(alike).alias("low"),
+                          F.max("whole").over(alike).alias("high"))
+    repeats = (F.col("place") % 2 == 1) | (F.col("doc_id") > F.col("first_id"))
+    open_only = {c: F.when(~repeats, F.col(c)).alias(c) for c in ("prefix", "whole", "sides")}
+    return stored(ranked.where(repeats | (F.col("low") < F.col("high"))).select(
+        "doc_id", F.shiftright("place", 8).cast("int").alias("start"),
+        (F.shiftright("place", 1) % 128).cast("short").alias("strings"), repeats.alias("repeats"), *open_only.values()), "stretches")
+
+
+def _agreeing(found: DataFrame) -> DataFrame:
+    """The open stretches that agree with another document's in a longer part beside their prefix."""
+    sides = F.array(F.shiftright("sides", 16), -(F.col("sides") % 65536))
+    parts = found.where("NOT repeats").select("prefix", "whole", "doc_id", "start", "strings", F.explode(sides).alias("side")) \
+        .where("side <> 0")
+    shared = parts.groupBy("prefix", "side").agg(F.min("whole").alias("low"), F.max("whole").alias("high"),
+                                                 F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
+        .where("low < high AND first_id < last_id").select("prefix", "side")
+    return parts.join(shared, ["prefix", "side"]).select("doc_id", "start", "strings").distinct()
 
 
 def _repeated_strings(docs: DataFrame, open_stretches: DataFrame) -> DataFrame:
@@ -147,7 +170,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, starts, ends): the maximal runs of bytes to remove from each document that has any."""
     found = _sorted_stretches(docs)
     covered = found.where("repeats").select("doc_id", "start", "strings") \
-        .unionAll(_repeated_strings(docs, found.where("NOT repeats")))
+        .unionAll(_repeated_strings(docs, _agreeing(found)))
     grouped = covered.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("ends"))
 
     def join_runs(batches):

@@ -8,7 +8,7 @@ become candidates, and their texts decide.
 
 Each bucket of candidates is compared with one of its members at a time instead
 of in all pairs, and members that are already connected are not compared again.
-What stays apart after a few such rounds is compared in full.
+What then stays apart is compared in full.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ RUN_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 25
 BAND_ROWS = 5
+#: Buckets are compared in full once that takes so few pairs a member, or after so many rounds.
+PAIRS_PER_MEMBER = 4
 PIVOT_ROUNDS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,7 +155,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         split = placed.groupBy("band").agg(
             F.min(F.struct(F.xxhash64("first_id", F.lit(turn)).alias("order"), "first_id", "class_id")).alias("pivot"),
             F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        if turn < PIVOT_ROUNDS:
+        sizes = placed.join(split.select("band"), "band").groupBy("band", "class_id").agg(F.count("*").cast("double").alias("n")) \
+            .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")) \
+            .agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("apart")).first()
+        if not sizes["members"]:
+            break
+        finish = turn == PIVOT_ROUNDS or sizes["apart"] <= PAIRS_PER_MEMBER * sizes["members"]
+        if not finish:
             met = placed.join(split, "band").where("class_id <> pivot.class_id") \
                 .select(F.col("first_id").alias("x"), F.col("pivot.first_id").alias("y"))
         else:
@@ -162,8 +170,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 apart.select("band", F.col("first_id").alias("y"), F.col("class_id").alias("of_y")), "band") \
                 .where("of_x < of_y").select("x", "y")
         pairs = cut_lineage(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        if not pairs.limit(1).count():
-            break
         links = _linked(pairs, texts)
         named = classes.select(F.col("doc_id"), F.col("class_id"))
         edges = links.join(named.toDF("a", "of_a"), "a").join(named.toDF("b", "of_b"), "b") \
@@ -171,6 +177,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         merged = components(edges)
         classes = cut_lineage(classes.join(merged, F.col("class_id") == F.col("node"), "left")
                               .select("doc_id", F.coalesce("component", "class_id").alias("class_id")))
+        if finish:
+            break
 
     firsts = copies.select("words_key", "first_id").join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
         .select("words_key", F.coalesce("class_id", "first_id").alias("class_id"))

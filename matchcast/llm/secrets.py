@@ -67,7 +67,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
 
     ``samples`` has ``token`` (characters of ALPHABET, two or more; others are
     left out) and ``is_random``. Random strings are uniform by nature, so their
-    model starts from as many uniform counts as it has pairs.
+    model starts from as many uniform counts as it has seen. The ordinary model
+    falls back on how often a character occurs at all.
     """
     usable = samples.where(F.col("token").rlike(f"^[A-Za-z0-9+/_=-]{{2,}}$"))
     counted = usable.select("is_random", F.explode(_pairs(F.col("token"))).alias("pair")) \
@@ -76,7 +77,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
     counts = np.zeros((2, n * n))
     for row in counted:
         counts[int(row["is_random"]), row["pair"]] = row["count"]
-    counts[0] += 0.5
+    follows = counts[0].reshape(n, n).sum(0) + 0.5
+    counts[0] += np.tile(5 * follows / follows.sum(), n)
     counts[1] += 1 + counts[1].sum() / (n * n)
     tables = counts.reshape(2, n, n)
     logs = np.log(tables / tables.sum(2, keepdims=True))

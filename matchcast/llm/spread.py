@@ -29,7 +29,6 @@ def components(edges: DataFrame) -> DataFrame:
     both = cut_lineage(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
                        .distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
-    labels = cut_lineage(labels)
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         spread = labels.join(near, F.col("node") == F.col("a")) \

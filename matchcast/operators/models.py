@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchcast.operators import linear as LN
+
 
 # ---------------------------------------------------------------- preprocessing
 
@@ -483,6 +485,10 @@ def fit_regressor(prepared: DataFrame, family: str, params: dict):
     """Fits one regressor on prepared rows (``features``, ``label``, ``weight``)."""
     if family == "gbt":
         return gbt_regressor(params).fit(prepared)
+    if family in ("ridge", "lasso", "elastic_net"):
+        total = LN.moments(prepared)
+        coefficients, intercept = LN.solve(total, *LN.penalties(family, params, total[-2, -2]))
+        return LinearSVRModel(coefficients=coefficients.tolist(), intercept=intercept)
     if family == "linear_svr":
         return fit_linear_svr(prepared, [params])[0]
     W, s = label_stats(prepared)

@@ -15,7 +15,6 @@ cluster.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchcast.functions.columns import in_window
+from matchcast.operators import linear as LN
 from matchcast.operators import metrics as M
 from matchcast.operators import models as MD
 
@@ -91,14 +91,9 @@ def grid_search(train: DataFrame, valid: DataFrame, family: str, grid: list[dict
         elif family == "gbt":
             mses = _gbt_grid_errors(tr, va, grid, parallelism)
         else:
-            W, s = MD.label_stats(tr)
-
-            def one(p):
-                m = MD.linear_regressor(family, p, W, s).fit(tr)
-                return _mse(m.transform(va))
-
-            with _pool(parallelism) as ex:
-                mses = list(ex.map(one, grid))
+            fitted, checked = LN.moments(tr), LN.moments(va)
+            mses = [LN.mean_squared_error(checked, *LN.solve(fitted, *LN.penalties(family, p, fitted[-2, -2])))
+                    for p in grid]
     finally:
         tr.unpersist()
         va.unpersist()
@@ -159,21 +154,32 @@ BACKTEST_SCHEMA = T.StructType(
 
 def backtest(frame: DataFrame, settings: dict[str, dict], cols: list[str], n: int = 5,
              parallelism: int = 4) -> DataFrame:
-    """Refits every family on each expanding season fold and scores the fold's season."""
+    """Refits every family on each expanding season fold and scores the fold's season.
+
+    Preprocessing is fitted once per fold and shared by all families.
+    """
     spark = frame.sparkSession
     cutoffs = season_cutoffs(frame, n)
 
     def one(job):
-        family, fold, cutoff = job
-        model = MD.fit_family(frame.filter(F.col("season") < cutoff), family,
-                              settings[family], cols)
-        m = fold_metrics(scored_frame(model, frame.filter(F.col("season") == cutoff)))
-        return (family, fold, cutoff, m["n_games"], m["mae"], m["rmse"], m["log_loss"],
-                m["brier"], m["roc_auc"], m["accuracy"])
-
-    jobs = [(f, i, c) for f in settings for i, c in enumerate(cutoffs)]
+        fold, cutoff = job
+        pre = MD.fit_preprocessing(frame.filter(F.col("season") < cutoff), cols)
+        train = pre.transform(frame.filter(F.col("season") < cutoff)).select("features", "label", "weight").cache()
+        check = pre.transform(frame.filter(F.col("season") == cutoff)).select("id", "season", "features", "label").cache()
+        found = []
+        for family, params in settings.items():
+            model = PipelineModel(stages=[MD.fit_regressor(train, family, params)])
+            scored = scored_frame(model, check).cache()
+            m = fold_metrics(scored)
+            scored.unpersist()
+            found.append((family, fold, cutoff, m["n_games"], m["mae"], m["rmse"], m["log_loss"],
+                          m["brier"], m["roc_auc"], m["accuracy"]))
+        train.unpersist()
+        check.unpersist()
+        return found
+
     with _pool(parallelism) as ex:
-        rows = list(ex.map(one, jobs))
+        rows = [row for found in ex.map(one, enumerate(cutoffs)) for row in found]
     return spark.createDataFrame(rows, BACKTEST_SCHEMA)
 
 
@@ -227,10 +233,6 @@ def feature_importance(model: PipelineModel) -> DataFrame:
                                  "position int")
 
 
-def params_json(params: dict) -> str:
-    return json.dumps(params, sort_keys=True)
-
-
 def with_window_flag(frame: DataFrame, games: DataFrame) -> DataFrame:
     """Adds ``in_window`` (tournament window) to a training frame from game dates."""
     return frame.join(games.select("id", in_window("date").alias("in_window")), "id", "left")

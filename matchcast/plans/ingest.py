@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import normalize as N
+from matchcast.session import work_dir
 from matchcast.sources.tables import read_table, write_table
 
 
@@ -35,6 +36,18 @@ def load_games(spark: SparkSession, data_dir: str, games_path: str,
     return spark.read.parquet(quarantine_path).count()
 
 
+def land_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes completed games by season and rejected records beside them; returns the games."""
+    out = out_dir or work_dir(spark, "games")
+    load_games(spark, data_dir, f"{out}/games", f"{out}/quarantine")
+    return _stored(games(spark, data_dir), f"{out}/games")
+
+
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    """A written table with the columns, order and types of ``like``."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.normalize_team_stats(read_table(spark, data_dir, "team_season_feed"))
 
@@ -56,6 +69,14 @@ def bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.normalize_bracket(read_table(spark, data_dir, "bracket_feed"))
 
 
+def land_bracket(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the flat tournament slots by season and returns them."""
+    path = f"{out_dir or work_dir(spark, 'bracket')}/slots"
+    slots = bracket(spark, data_dir)
+    write_table(slots, path, partition_by=["season"])
+    return _stored(slots, path)
+
+
 def odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.flatten_odds(read_table(spark, data_dir, "odds_feed"))
 

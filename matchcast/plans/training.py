@@ -22,23 +22,27 @@ from matchcast.session import work_dir
 from matchcast.sources.tables import export_csv
 
 _TRAINERS: dict = {}
+#: Families solved on moments, whose whole grids tune in seconds.
+LINEAR = ("ols", "ridge", "lasso", "elastic_net")
 
 
 class Trainer:
     """Fitting state for one data folder and target season."""
 
     def __init__(self, league: League, target: int = 2024, folds: int = 5,
-                 parallelism: int = 16):
+                 parallelism: int = 16, families: tuple[str, ...] = tuple(MD.FAMILIES)):
+        self.families = families
         self.league, self.target, self.folds, self.parallelism = league, target, folds, parallelism
         self.spark = league.spark
         self._grids: dict = {}
         self._refits: dict = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, target: int = 2024) -> "Trainer":
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), target)
+    def of(cls, spark: SparkSession, data_dir: str, target: int = 2024,
+           families: tuple[str, ...] = tuple(MD.FAMILIES)) -> "Trainer":
+        key = (spark.sparkContext.applicationId, data_dir, target, families)
         if key not in _TRAINERS:
-            _TRAINERS[key] = cls(League(spark, data_dir, target_season=target), target)
+            _TRAINERS[key] = cls(League(spark, data_dir, target_season=target), target, families=families)
         return _TRAINERS[key]
 
     @cached_property
@@ -86,7 +90,7 @@ class Trainer:
 
     @cached_property
     def settings(self) -> dict[str, dict]:
-        return {f: self.grid(f)[1] for f in MD.FAMILIES}
+        return {f: self.grid(f)[1] for f in self.families}
 
     @cached_property
     def backtest(self) -> DataFrame:
@@ -106,7 +110,7 @@ class Trainer:
 
     def grid_results(self) -> DataFrame:
         out = None
-        for f in MD.FAMILIES:
+        for f in self.families:
             df = self.grid(f)[0].select(F.lit(f).alias("model"), "*")
             out = df if out is None else out.unionByName(df)
         return out
@@ -224,17 +228,18 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
         "feature", "importance", "position")
 
 
-def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           families: tuple[str, ...] = tuple(MD.FAMILIES)) -> DataFrame:
     """The whole training job; returns the model comparison.
 
     Writes, under ``out_dir``: grid results per family, the chosen model
     (preprocessing, feature order and regressor), holdout metrics and feature
     importance as CSV with a header.
     """
-    t = Trainer.of(spark, data_dir)
+    t = Trainer.of(spark, data_dir, families=families)
     out = out_dir or work_dir(spark, "training")
     comparison = _comparison_columns(t.comparison)
-    for f in MD.FAMILIES:
+    for f in t.families:
         export_csv(t.grid(f)[0], os.path.join(out, "grid_search", f))
     MD.save_model(t.chosen_model, os.path.join(out, "model"))
     export_csv(SEL.holdout_metrics(t.chosen_model, t.frame, t.chosen, t.target),
@@ -244,10 +249,41 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return comparison
 
 
+def linear_grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of every candidate of the least-squares families."""
+    return Trainer.of(spark, data_dir, families=LINEAR).grid_results()
+
+
+def backtest_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each tuned least-squares family on each season fold."""
+    return Trainer.of(spark, data_dir, families=LINEAR).backtest
+
+
+def rank_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned least-squares families in order of their mean log loss."""
+    return _comparison_columns(Trainer.of(spark, data_dir, families=LINEAR).comparison)
+
+
+def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best linear model on the target season's tournament games."""
+    t = Trainer.of(spark, data_dir, families=LINEAR)
+    return SEL.holdout_metrics(t.chosen_model, t.frame, t.chosen, t.target)
+
+
+def linear_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of the best linear model by absolute coefficient."""
+    return SEL.feature_importance(Trainer.of(spark, data_dir, families=LINEAR).chosen_model)
+
+
+def train_linear_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole training job over the least-squares families; returns their comparison."""
+    return train_and_select_model(spark, data_dir, out_dir, LINEAR)
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Saves the baseline model, reloads it and compares its margins on every game."""
-    t = Trainer.of(spark, data_dir)
-    model = MD.fit_family(t.training_rows, "ols", {}, t.cols)
+    """Saves the best linear model, reloads it and compares its margins on every game."""
+    t = Trainer.of(spark, data_dir, families=LINEAR)
+    model = t.chosen_model
     path = path or os.path.join(work_dir(spark, "model-store"), "model")
     MD.save_model(model, path)
     loaded = MD.load_model(path)

@@ -158,14 +158,9 @@ def write_snapshot(df: DataFrame, root: str, run_date: str, predicted_at=None) -
     ``predicted_at`` (a ``datetime``) is stamped on every row; other run dates
     already stored under ``root`` are kept.
     """
-    spark = df.sparkSession
     stamped = df
     if predicted_at is not None and "predicted_at" not in df.columns:
         stamped = stamped.withColumn("predicted_at", F.lit(predicted_at).cast("timestamp_ntz"))
     stamped = stamped.withColumn("run_date", F.lit(run_date))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        stamped.write.mode("overwrite").partitionBy("run_date").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("run_date").parquet(root)

@@ -6,8 +6,9 @@ links connect. BagMinHash gives each bag a short signature whose registers
 agree with that probability. Documents that agree in a whole band of registers
 become candidates, and their texts decide.
 
-Each bucket of candidates is compared with one of its members at a time instead
-of in all pairs, and members that are already connected are not compared again.
+Each bucket of candidates is compared with one member of its largest class at a
+time instead of in all pairs, and members that are already connected are not
+compared again.
 What then stays apart is compared in full.
 """
 
@@ -27,9 +28,11 @@ RUN_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 25
 BAND_ROWS = 5
-#: Buckets are compared in full once that takes so few pairs a member, or after so many rounds.
+#: Buckets are compared in full once that takes so few pairs a member, or if, after so many
+#: rounds, one more leaves over this share of the pairs.
 PAIRS_PER_MEMBER = 4
 PIVOT_ROUNDS = 3
+LEAST_PROGRESS = 0.9
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -150,20 +153,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = cut_lineage(docs.join(small_side(members), "doc_id"), "candidate-texts")
     classes = members.select("doc_id", F.col("doc_id").alias("class_id"))
 
-    for turn in range(PIVOT_ROUNDS + 1):
+    turn, before = 0, float("inf")
+    while True:
         placed = buckets.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id")
-        split = placed.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("first_id", F.lit(turn)).alias("order"), "first_id", "class_id")).alias("pivot"),
-            F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        sizes = placed.join(split.select("band"), "band").groupBy("band", "class_id").agg(F.count("*").cast("double").alias("n")) \
-            .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")) \
-            .agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("apart")).first()
+        head = F.struct(F.xxhash64("first_id", F.lit(turn)).alias("order"), "first_id")
+        split = placed.groupBy("band", "class_id").agg(F.count("*").cast("double").alias("n"), F.min(head).alias("head")) \
+            .groupBy("band").agg(F.max(F.struct("n", "head", "class_id")).alias("pivot"), F.count("*").alias("classes"),
+                                 F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("classes > 1")
+        sizes = split.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("apart")).first()
         if not sizes["members"]:
             break
-        finish = turn == PIVOT_ROUNDS or sizes["apart"] <= PAIRS_PER_MEMBER * sizes["members"]
+        stuck = turn >= PIVOT_ROUNDS and sizes["apart"] > LEAST_PROGRESS * before
+        finish = stuck or sizes["apart"] <= PAIRS_PER_MEMBER * sizes["members"]
+        turn, before = turn + 1, sizes["apart"]
         if not finish:
             met = placed.join(split, "band").where("class_id <> pivot.class_id") \
-                .select(F.col("first_id").alias("x"), F.col("pivot.first_id").alias("y"))
+                .select(F.col("first_id").alias("x"), F.col("pivot.head.first_id").alias("y"))
         else:
             apart = placed.join(split.select("band"), "band")
             met = apart.select("band", F.col("first_id").alias("x"), F.col("class_id").alias("of_x")).join(

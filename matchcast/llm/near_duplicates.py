@@ -6,33 +6,33 @@ links connect. BagMinHash gives each bag a short signature whose registers
 agree with that probability. Documents that agree in a whole band of registers
 become candidates, and their texts decide.
 
-Each bucket of candidates is compared with one member of its largest class at a
-time instead of in all pairs, and members that are already connected are not
-compared again.
-What then stays apart is compared in full.
+Buckets with the same members are compared once. A bucket's texts are dealt by
+hash into parts of bounded size, and each part is compared within itself. What
+that connects counts as one class. Texts of the largest class are then compared
+only with the bucket's other texts, and those with each other, part by part. So
+no pair of texts becomes a row, and a large group of close copies costs little.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from matchcast.llm.arrow_text import Fingerprints, add_text_results, folded_words, mix, text_slices
-from matchcast.llm.spread import components, small_side
+from matchcast.llm.spread import components, small_side, stored
 from matchcast.session import cut_lineage
 
 RUN_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 25
 BAND_ROWS = 5
-#: Buckets are compared in full once that takes so few pairs a member, or if, after so many
-#: rounds, one more leaves over this share of the pairs.
-PAIRS_PER_MEMBER = 4
-PIVOT_ROUNDS = 3
-LEAST_PROGRESS = 0.9
+#: Texts in one part of a bucket. A task holds two parts, or more if single texts are longer.
+BLOCK_BYTES = 1 << 20
+#: Runs that are compared at a time.
+STRIP = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,10 +92,10 @@ def bag_signatures(runs: np.ndarray, of: np.ndarray, counts: np.ndarray, n: int,
 
 
 def _sign(texts: pa.Array) -> list[pa.Array]:
-    keys, bands = np.zeros(len(texts), np.int64), [[]] * len(texts)
+    keys, sizes, bands = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), [[]] * len(texts)
     for lo, hi, data, starts in text_slices(texts):
         runs, of, counts, whole = bags(data, starts)
-        keys[lo:hi] = whole.view(np.int64)
+        keys[lo:hi], sizes[lo:hi] = whole.view(np.int64), np.diff(starts)
         registers = bag_signatures(runs, of, counts, hi - lo, BANDS * BAND_ROWS)
         bits = mix(registers.view(np.uint64)).reshape(hi - lo, BANDS, BAND_ROWS)
         salt = np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64).reshape(BANDS, BAND_ROWS) * _STEP
@@ -103,36 +103,77 @@ def _sign(texts: pa.Array) -> list[pa.Array]:
         filled = np.isin(np.arange(hi - lo), of)
         for i in np.flatnonzero(filled):
             bands[lo + i] = hashed[i]
-    return [pa.array(keys), pa.array(bands, pa.list_(pa.int64()))]
-
-
-def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts."""
-    out = np.zeros(len(left))
-    for lo, hi, data, starts in text_slices(left):
-        n, sides = hi - lo, []
-        for d, s in ((data, starts), next((d, s) for _, _, d, s in text_slices(right.slice(lo, n), 1 << 62))):
-            runs, of, counts, _ = bags(d, s)
-            sides.append((runs ^ mix(of.astype(np.uint64) + np.uint64(1)), of, counts))
-        (ka, oa, ca), (kb, ob, cb) = sides
-        _, i, j = np.intersect1d(ka, kb, assume_unique=True, return_indices=True)
-        shared = np.bincount(oa[i], np.minimum(ca[i], cb[j]), n)
-        total = np.bincount(oa, ca, n) + np.bincount(ob, cb, n) - shared
-        out[lo:hi] = shared / np.maximum(total, 1)
-    return out
-
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a") \
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b").select("a", "b", "left", "right")
+    return [pa.array(keys), pa.array(sizes), pa.array(bands, pa.list_(pa.int64()))]
+
+
+def _marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's runs, the second and later copies of a run told apart, and the texts they are of."""
+    marks, owners = [], []
+    for lo, _, data, starts in text_slices(texts):
+        runs, of, counts, _ = bags(data, starts)
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        marks.append(mix(np.repeat(runs, counts) + copy.astype(np.uint64) * _STEP))
+        owners.append(np.repeat(of + lo, counts))
+    return np.concatenate(marks), np.concatenate(owners)
+
+
+def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each left text with each right one, both given by their positions."""
+    marks, of = _marks(texts)
+    sizes = np.bincount(of, minlength=len(texts))
+    _, column, texts_with = np.unique(marks, return_inverse=True, return_counts=True)
+    common = texts_with[column] > 1
+    _, column = np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, of = column[order], of[common][order]
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, column[-1] + 1 if len(column) else 0, STRIP):
+        lo, hi = np.searchsorted(column, (first, first + STRIP))
+        has = np.zeros((len(texts), column[hi - 1] - first + 1), np.float32)
+        has[of[lo:hi], column[lo:hi] - first] = 1
+        shared += has[left] @ has[right].T
+    return shared / np.maximum(sizes[left][:, None] + sizes[right] - shared, 1)
+
+
+def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node that each of n nodes is connected to by the edges (a, b)."""
+    label = np.arange(n)
+    while True:
+        low, new = np.minimum(label[a], label[b]), label.copy()
+        for end in (a, b, label[a], label[b]):
+            np.minimum.at(new, end, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _compare(block: pa.Table) -> pa.Table:
+    """Links between classes that have similar texts in the two parts of a block, as a forest."""
+    part, other = block["part"].to_numpy(), block["other"].to_numpy()
+    names, of = np.unique(block["class_id"].to_numpy(), return_inverse=True)
+    left, right = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+    a, b = np.nonzero(similarities(block["text"].combine_chunks(), left, right) >= THRESHOLD)
+    label = _joined(len(names), of[left[a]], of[right[b]])
+    moved = label != np.arange(len(names))
+    return pa.table({"a": names[moved], "b": names[label[moved]]})
+
+
+def _merge(classes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compares the texts of each block and joins the classes (doc_id, class_id) that they link.
+
+    ``members`` has (band, part, other, doc_id, class_id): a block is a bucket's
+    two parts, or one part with itself.
+    """
+    links = members.join(texts, "doc_id") \
+        .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")) \
+        .applyInArrow(_compare, "a long, b long")
+    return cut_lineage(classes.join(components(links), F.col("class_id") == F.col("node"), "left")
+                       .select("doc_id", F.coalesce("component", "class_id").alias("class_id")))
 
-    def verify(batches):
-        for batch in batches:
-            alike = similarities(batch.column("left"), batch.column("right")) >= THRESHOLD
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(alike)) for c in ("a", "b")], ["a", "b"])
 
-    return cut_lineage(both.mapInArrow(verify, "a long, b long"))
+def _parts(size: Column) -> Column:
+    return F.ceil(size / BLOCK_BYTES).cast("int")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -143,50 +184,40 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Rows with a null doc_id are left out.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    fields = StructType([StructField("words_key", LongType()), StructField("bands", ArrayType(LongType()))])
+    fields = StructType([StructField("words_key", LongType()), StructField("size", LongType()),
+                         StructField("bands", ArrayType(LongType()))])
     signed = cut_lineage(add_text_results(docs, _sign, fields, ["doc_id"]), "signatures")
-    copies = signed.groupBy("words_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    spread = copies.select("first_id", F.explode("bands").alias("band"))
-    full = spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    buckets = cut_lineage(spread.join(full, "band"), "buckets")
-    members = cut_lineage(buckets.select(F.col("first_id").alias("doc_id")).distinct(), "members")
-    texts = cut_lineage(docs.join(small_side(members), "doc_id"), "candidate-texts")
-    classes = members.select("doc_id", F.col("doc_id").alias("class_id"))
-
-    turn, before = 0, float("inf")
-    while True:
-        placed = buckets.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id")
-        head = F.struct(F.xxhash64("first_id", F.lit(turn)).alias("order"), "first_id")
-        split = placed.groupBy("band", "class_id").agg(F.count("*").cast("double").alias("n"), F.min(head).alias("head")) \
-            .groupBy("band").agg(F.max(F.struct("n", "head", "class_id")).alias("pivot"), F.count("*").alias("classes"),
-                                 F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("classes > 1")
-        sizes = split.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("apart")).first()
-        if not sizes["members"]:
-            break
-        stuck = turn >= PIVOT_ROUNDS and sizes["apart"] > LEAST_PROGRESS * before
-        finish = stuck or sizes["apart"] <= PAIRS_PER_MEMBER * sizes["members"]
-        turn, before = turn + 1, sizes["apart"]
-        if not finish:
-            met = placed.join(split, "band").where("class_id <> pivot.class_id") \
-                .select(F.col("first_id").alias("x"), F.col("pivot.head.first_id").alias("y"))
-        else:
-            apart = placed.join(split.select("band"), "band")
-            met = apart.select("band", F.col("first_id").alias("x"), F.col("class_id").alias("of_x")).join(
-                apart.select("band", F.col("first_id").alias("y"), F.col("class_id").alias("of_y")), "band") \
-                .where("of_x < of_y").select("x", "y")
-        pairs = cut_lineage(met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        links = _linked(pairs, texts)
-        named = classes.select(F.col("doc_id"), F.col("class_id"))
-        edges = links.join(named.toDF("a", "of_a"), "a").join(named.toDF("b", "of_b"), "b") \
-            .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        merged = components(edges)
-        classes = cut_lineage(classes.join(merged, F.col("class_id") == F.col("node"), "left")
-                              .select("doc_id", F.coalesce("component", "class_id").alias("class_id")))
-        if finish:
-            break
-
-    firsts = copies.select("words_key", "first_id").join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
-        .select("words_key", F.coalesce("class_id", "first_id").alias("class_id"))
+    copies = signed.groupBy("words_key").agg(F.min(F.struct("doc_id", "size", "bands")).alias("first")) \
+        .select("words_key", "first.*")
+    spread = copies.select("doc_id", "size", F.explode("bands").alias("band"))
+    buckets = spread.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+                                         F.sum("size").alias("total")).where("n > 1")
+    buckets = buckets.groupBy("n", "who").agg(F.min(F.struct("band", "total")).alias("one")).select("one.*")
+    members = cut_lineage(spread.join(buckets, "band"), "buckets")
+    classes = cut_lineage(members.select("doc_id", F.col("doc_id").alias("class_id")).distinct(), "members")
+    texts = stored(docs.join(small_side(classes.select("doc_id")), "doc_id"), "candidate-texts")
+
+    part = F.pmod(F.xxhash64("doc_id", "band"), _parts(F.col("total"))).cast("int")
+    classes = _merge(classes, members.select("band", part.alias("part"), part.alias("other"), "doc_id",
+                                             F.col("doc_id").alias("class_id")), texts)
+
+    placed = members.where(_parts(F.col("total")) > 1).join(classes, "doc_id")
+    mains = placed.groupBy("band", "class_id").agg(F.sum("size").alias("size"), F.first("total").alias("total")) \
+        .groupBy("band").agg(F.max(F.struct("size", "class_id")).alias("main"), F.first("total").alias("total")) \
+        .where("main.size < total") \
+        .select("band", F.col("main.class_id").alias("main"), _parts(F.col("main.size")).alias("main_parts"),
+                _parts(F.col("total") - F.col("main.size")).alias("parts"))
+    in_main = F.col("class_id") == F.col("main")
+    draw = F.xxhash64("doc_id", "band")
+    apart = placed.drop("total").join(mains, "band").select(
+        "band", "doc_id", "class_id",
+        F.when(in_main, F.pmod(draw, "main_parts")).otherwise(F.col("main_parts") + F.pmod(draw, "parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.when(in_main, F.col("main_parts")).otherwise(F.lit(0)),
+                             F.col("main_parts") + F.col("parts") - 1)).alias("other"))
+    classes = _merge(classes, apart, texts)
+
+    firsts = copies.select("words_key", "doc_id").join(classes, "doc_id", "left") \
+        .select("words_key", F.coalesce("class_id", "doc_id").alias("class_id"))
     return signed.select("doc_id", "words_key").join(firsts, "words_key").select("doc_id", "class_id")
 
 

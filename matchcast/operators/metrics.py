@@ -139,20 +139,22 @@ def r_squared(df: DataFrame, by: list[str], actual: str = "actual",
                             F.sum(a * a).alias("saa"), F.sum(a).alias("sa"),
                             F.count(F.lit(1)).alias("n"))
     sst = F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")
-    return g.select(*by, (1.0 - F.col("sse") / sst).alias("r2"))
+    return g.select(*by, "n", (1.0 - F.col("sse") / sst).alias("r2"))
 
 
 def permutation_importance(rows: DataFrame, features: list[str], predict, repeats: int = 10,
-                           seed: int = 42, buckets: int = 256) -> DataFrame:
+                           seed: int = 42, bucket_rows: int = 10_000) -> DataFrame:
     """Mean and deviation of the fall in R^2 when one feature column is shuffled.
 
     ``rows`` holds ``id``, ``actual`` and the feature columns; ``predict`` maps
     a frame of those columns to a ``predicted`` column expression. Each repeat
     hashes rows into random buckets and pairs two independent random orders
     within each bucket, a random permutation built from partitioned windows
-    and one equi-join, so no task ever holds the whole column.
+    and one equi-join. The number of buckets follows the number of rows, so a
+    bucket holds about ``bucket_rows`` rows whatever the table's size.
     """
-    base = r_squared(rows.withColumn("predicted", predict(rows)), []).first()["r2"]
+    whole = r_squared(rows.withColumn("predicted", predict(rows)), []).first()
+    base, buckets = whole["r2"], whole["n"] // bucket_rows + 1
     reps = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
     perms = []
     for f in features:

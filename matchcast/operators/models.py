@@ -55,7 +55,7 @@ class MedianImputerModel(Model, HasInputCols, _ColumnStats, DefaultParamsReadabl
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = self.getInputCols()
         meds = self.getOrDefault(self.values)
-        return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(m)))
+        return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(m))) if c in df.columns else F.lit(float(m))
                                for c, m in zip(cols, meds)})
 
 
@@ -100,7 +100,7 @@ def column_medians(df: DataFrame, cols: list[str], relative_error: float = 0.0)
 
 
 def exact_medians(df: DataFrame, cols: list[str], bins: int = 1024,
-                  small: int = 50_000) -> dict:
+                  small: int = 1024) -> dict:
     """Exact median of each column, the mean of the two middle values for an even count.
 
     Each middle rank is found by narrowing a closed value interval: every pass
@@ -109,8 +109,8 @@ def exact_medians(df: DataFrame, cols: list[str], bins: int = 1024,
     combined map-side), and the driver keeps the bin that holds the rank, so
     the next interval is bounded by real values and nothing is lost to
     rounding. An interval holding at most ``small`` values is then counted per
-    distinct value and read directly. The driver holds at most ``bins`` rows
-    per column and rank, whatever the data size.
+    distinct value and read directly. The driver holds at most ``bins`` or
+    ``small`` rows per column and rank, whatever the data size.
     """
     x = [F.col(c).cast("double") for c in cols]
     x = [F.when(~F.isnan(v), v) for v in x]

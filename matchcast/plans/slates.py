@@ -69,29 +69,26 @@ def neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("team_b").alias("team_b_id"), "p_a", "spread")
 
 
-def _predictions(league: League) -> DataFrame:
+def predictions(league: League) -> DataFrame:
+    """The latest season's tournament games, scored with the stand-in model."""
     return S.slate_predictions(slate_of(league), league.team_features, S.StandInModel(),
                                league.conference_features)
 
 
-def slate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _predictions(League(spark, data_dir))
-
-
 def pick_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.pick_winners(_predictions(League(spark, data_dir)))
+    return S.pick_winners(predictions(League(spark, data_dir)))
 
 
 def grade_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
-    return S.grade_picks(S.pick_winners(_predictions(lg)), lg.bracket)
+    return S.grade_picks(S.pick_winners(predictions(lg)), lg.bracket)
 
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.tier_counts(_predictions(League(spark, data_dir)))
+    return S.tier_counts(predictions(League(spark, data_dir)))
 
 
 def slate_view(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
-    preds = _predictions(lg)
+    preds = predictions(lg)
     return S.slate_view(preds, S.pick_winners(preds), lg.bracket)

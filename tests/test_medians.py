@@ -42,3 +42,16 @@ def test_imputer_drops_empty_columns_and_fills(frame):
     assert "d" not in model.getInputCols()
     out = model.transform(frame)
     assert out.filter(F.col("b").isNull()).count() == 0
+
+
+def test_few_rows_reach_the_driver(frame, monkeypatch):
+    sizes, collect = [], type(frame).collect
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(frame), "collect", counted)
+    exact_medians(frame.select("a"), ["a"], bins=64, small=64)
+    assert 0 < max(sizes) <= 2 * 64

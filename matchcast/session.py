@@ -50,7 +50,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
     ``spark.matchcast.output.dir`` when set, else the checkpoint folder, else
-    the session's warehouse folder; all are locations the cluster shares.
+    the session's warehouse folder. On a cluster, a warehouse on a machine's own
+    disk is an error.
     """
     configured = spark.conf.get("spark.matchcast.output.dir", None)
     if configured:
@@ -58,7 +59,14 @@ def output_root(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if root:
         return root
-    return spark.conf.get("spark.sql.warehouse.dir")
+    return cluster_folder(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def cluster_folder(master: str, path: str) -> str:
+    """``path``, unless the session runs on a cluster and the path is on one machine's own disk."""
+    if not master.startswith("local") and path.startswith("file:"):
+        raise ValueError(f"{path} is on one machine only: set spark.checkpoint.dir to a folder that all machines share")
+    return path
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -1,10 +1,12 @@
 """Extracts the main text of web pages by the distribution of text over their lines.
 
 Markup is stripped and every block element becomes a line. Text lengths are
-summed over a sliding window of lines: the sum surges where the article begins
-and dives where it ends. The lines between belong to the article, and so do
-short lines beside them in the same element. Menus, forms, adverts and other
-parts that their element or its name gives away are left out before.
+summed over a sliding window of lines: the sum surges where the longest text
+begins and dives where it ends. The article or main element around these lines
+is the main text, with all its short and long blocks. Without one it is the
+outermost element around them, or the whole page if text lies directly in the
+body. Menus, forms, adverts and other parts that their element or its name
+gives away are left out before.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ _TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
-_HOLDERS = frozenset("article main section div td body blockquote center".split())
+_HOLDERS = frozenset("article main section div td blockquote center".split())
+#: Elements that are always a part of a longer text.
+_PARTS = frozenset("section td blockquote".split())
 _SKIPPED = frozenset("nav footer aside form menu button dialog".split())
 _NAMES = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|"""
@@ -38,7 +42,11 @@ _NAMES = re.compile(
     r"""toolbar|widget)(?![a-z])""", re.I)
 
 
-def page_lines(page: str) -> list[tuple[str, tuple[int, ...]]]:
+#: Tag and place of each element that holds a line, the outermost first.
+Chain = tuple[tuple[str, int], ...]
+
+
+def page_lines(page: str) -> list[tuple[str, Chain]]:
     """Text blocks in page order, each with the chain of elements that hold it."""
     lines, parts, chain, holders, at = [], [], (), [], 0
     skipped, depth, lower = "", 0, None
@@ -68,7 +76,7 @@ def page_lines(page: str) -> list[tuple[str, tuple[int, ...]]]:
             if tag in _HOLDERS and any(name == tag for name, _ in holders):
                 while holders.pop()[0] != tag:
                     pass
-                chain = tuple(i for _, i in holders)
+                chain = tuple(holders)
             continue
         in_article = any(name in ("article", "main") for name, _ in holders)
         if tag in _SKIPPED or tag == "header" and not in_article or tag not in ("html", "body", "article", "main") \
@@ -78,16 +86,16 @@ def page_lines(page: str) -> list[tuple[str, tuple[int, ...]]]:
                 skipped, depth = tag, 1
                 continue
         if tag in _HOLDERS:
-            holders.append((tag, serial if tag != "body" else -1))
-            chain = tuple(i for _, i in holders)
+            holders.append((tag, serial))
+            chain = tuple(holders)
     if not depth:
         parts.append(page[at:])
     end_line()
     return lines
 
 
-def main_lines(lines: list[tuple[str, tuple[int, ...]]]) -> list[str]:
-    """The lines between surge and dive around the largest window, with their neighbours in the same element."""
+def main_lines(lines: list[tuple[str, Chain]]) -> list[str]:
+    """All lines of the element that holds the text between surge and dive around the largest window."""
     if not lines:
         return []
     sizes = np.array([len(text) for text, _ in lines])
@@ -96,15 +104,16 @@ def main_lines(lines: list[tuple[str, tuple[int, ...]]]) -> list[str]:
     low = np.flatnonzero(sums < SURGE_SHARE * sums[peak])
     surge = int(low[low < peak].max()) + 1 if (low < peak).any() else 0
     dive = int(low[low > peak].min()) if (low > peak).any() else len(lines)
-    while surge < peak and sizes[surge] < SURGE_SHARE * sizes[surge:dive].max():
+    while sizes[surge] < SURGE_SHARE * sizes[surge:dive].max():
         surge += 1
     chains = [chain for _, chain in lines[surge:dive]]
     shared = chains[0]
     for chain in chains[1:]:
         shared = shared[:next((i for i, (a, b) in enumerate(zip(shared, chain)) if a != b), min(len(shared), len(chain)))]
-    if shared and shared[-1] != -1:
-        return [text for text, chain in lines if chain[:len(shared)] == shared]
-    return [text for text, _ in lines[surge:dive]]
+    depth = next((i + 1 for i, (tag, _) in enumerate(shared) if tag in ("article", "main")), 0)
+    if not depth and shared and shared[0][0] not in _PARTS and all(chain for _, chain in lines):
+        depth = 1
+    return [text for text, chain in lines if chain[:depth] == shared[:depth]]
 
 
 def main_text(page: str) -> str:

@@ -70,6 +70,21 @@ def test_main_text(spark):
     assert [r["text"] for r in add_main_text(odd).orderBy("page_id").collect()] == ["", "", "plain words", "open tags", ""]
 
 
+def paragraphs(*sizes):
+    return "".join(f"<p>{str(size).ljust(size, 'x')}</p>" for size in sizes)
+
+
+def test_main_text_keeps_short_blocks_beside_a_long_one():
+    quote = f"<blockquote>{paragraphs(2000)}</blockquote>"
+    story = f"<h1>A title of some words</h1>{paragraphs(80)}{quote}{paragraphs(90, 100, 91)}"
+    sections = f"<section>{paragraphs(70)}</section><section>{paragraphs(3000)}<section>{paragraphs(60)}</section></section>"
+    cells = f"<table><tr><td>{paragraphs(50)}</td><td>{paragraphs(2500)}</td></tr></table>"
+    for body, blocks in ((story, 6), (sections, 3), (cells, 2), (paragraphs(900, 30, 31, 32, 33, 800), 6)):
+        for page in (f"<article>{body}</article>", f"<main><div>{body}</div></main>", f"<div>{body}</div>"):
+            assert len(main_text(f"<body><div>Elsewhere</div>{page}<div>Imprint</div></body>").split("\n")) == blocks
+        assert len(main_text(f"<body><nav>Menu</nav>{body}</body>").split("\n")) == blocks
+
+
 def test_chat_round_trip(spark):
     # Invented turns; some texts imitate the template's own marks.
     turns = [(1, 1, "user", "a<|turn|>b\\"), (1, 2, "user", "<\\|<\\\\||<"), (1, 3, "assistant", "<|end|>"), (1, 3, "assistant", "x<"),

@@ -35,11 +35,48 @@ _HOLDERS = frozenset("article main section div td blockquote center".split())
 #: Elements that are always a part of a longer text.
 _PARTS = frozenset("section td blockquote".split())
 _SKIPPED = frozenset("nav footer aside form menu button dialog".split())
-_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|"""
-    r"""complementary|cookies?|consent|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|"""
-    r"""popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"""
-    r"""toolbar|widget)(?![a-z])""", re.I)
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|complementary|cookies?|consent|disqus|footer|login|"
+         r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|recommended|related|"
+         r"search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)")
+#: Whole names of parts beside the text: listed words, alone or with words that only say what kind of part it is.
+_NAME = re.compile(rf"(?:(?:site|page|top|bottom|main)[-_])?{_WORD}(?:[-_](?:{_WORD}|area|articles|bar|block|box|buttons?|form|"
+                   r"icons?|items?|links?|list|posts|slot|unit))*", re.I)
+#: Elements whose id is mostly a link target named after their heading, and the ids that mark them all the same.
+_TARGETS = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_MARKING_IDS = frozenset("comments disqus footer newsletter related share sidebar".split())
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role names the element as a part beside the text."""
+    for kind, *values in _ATTRIBUTE.findall(attributes):
+        names = "".join(values).split()
+        if kind.lower() == "id" and tag in _TARGETS:
+            names = [name for name in names if tag == "section" and name.lower() in _MARKING_IDS]
+        if any(_NAME.fullmatch(name) for name in names):
+            return True
+    return False
+
+
+def _ends(tokens: list[re.Match], tags: list[str]) -> dict[int, int]:
+    """The closing token of each opening one that has one."""
+    opened, ends = {}, {}
+    for i, tag in enumerate(tags):
+        if tag and tokens[i]["close"]:
+            if opened.get(tag):
+                ends[opened[tag].pop()] = i
+        elif tag and not tokens[i]["rest"].endswith("/"):
+            opened.setdefault(tag, []).append(i)
+    return ends
+
+
+def _content(tokens: list[re.Match], tags: list[str], ends: dict[int, int]) -> list[int]:
+    """Where the page's longest main and article elements open."""
+    def length(i):
+        return tokens[ends.get(i, -1)].start() - tokens[i].start()
+
+    found = [[i for i, t in enumerate(tags) if t == tag and not tokens[i]["close"]] for tag in ("main", "article")]
+    return [max(places, key=length) for places in found if places]
 
 
 #: Tag and place of each element that holds a line, the outermost first.
@@ -48,8 +85,11 @@ Chain = tuple[tuple[str, int], ...]
 
 def page_lines(page: str) -> list[tuple[str, Chain]]:
     """Text blocks in page order, each with the chain of elements that hold it."""
-    lines, parts, chain, holders, at = [], [], (), [], 0
-    skipped, depth, lower = "", 0, None
+    lines, parts, chain, holders, at, skipped = [], [], (), [], 0, -1
+    tokens = list(_TOKEN.finditer(page))
+    tags = [(token["tag"] or "").lower() for token in tokens]
+    ends = _ends(tokens, tags)
+    content = _content(tokens, tags, ends)
 
     def end_line():
         text = " ".join(html.unescape("".join(parts)).split())
@@ -57,19 +97,15 @@ def page_lines(page: str) -> list[tuple[str, Chain]]:
             lines.append((text, chain))
         parts.clear()
 
-    for serial, token in enumerate(_TOKEN.finditer(page)):
-        if not depth and token.start() > at:
+    for serial, (token, tag) in enumerate(zip(tokens, tags)):
+        if serial > skipped and token.start() > at:
             parts.append(page[at:token.start()])
         at = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
+        if not tag or serial <= skipped:
             continue
         closes, rest = bool(token["close"]), token["rest"]
-        if depth:
-            if tag == skipped and not rest.endswith("/"):
-                depth += -1 if closes else 1
-            continue
-        if tag in _INLINE and not (not closes and _NAMES.search(rest)):
+        marked = not closes and rest and tag not in ("html", "body", "article", "main") and _is_marked(tag, rest)
+        if tag in _INLINE and not marked:
             continue
         end_line()
         if closes:
@@ -79,17 +115,15 @@ def page_lines(page: str) -> list[tuple[str, Chain]]:
                 chain = tuple(holders)
             continue
         in_article = any(name in ("article", "main") for name, _ in holders)
-        if tag in _SKIPPED or tag == "header" and not in_article or tag not in ("html", "body", "article", "main") \
-                and rest and _NAMES.search(rest):
-            lower = page.lower() if lower is None else lower
-            if f"</{tag}" in lower[at:]:
-                skipped, depth = tag, 1
+        if marked or tag in _SKIPPED or tag == "header" and not in_article:
+            end = ends.get(serial, -1)
+            if end > serial and not any(serial < i < end for i in content):
+                skipped = end
                 continue
         if tag in _HOLDERS:
             holders.append((tag, serial))
             chain = tuple(holders)
-    if not depth:
-        parts.append(page[at:])
+    parts.append(page[at:])
     end_line()
     return lines
 

@@ -85,6 +85,18 @@ def test_main_text_keeps_short_blocks_beside_a_long_one():
         assert len(main_text(f"<body><nav>Menu</nav>{body}</body>").split("\n")) == blocks
 
 
+def test_main_text_keeps_elements_whose_names_only_contain_a_listed_word():
+    story = (f"<h2 id='search'>Search</h2>{paragraphs(300)}<h2><span id='menu'>Menu</span></h2>"
+             f"<section id='related-work'>{paragraphs(200)}</section><p class='ad'>Buy</p><div class='share-buttons'>Share</div>")
+    article = f"<article>{story}</article>"
+    for page in (f"<div class='content has-sidebar'>{article}</div>", f"<div class=no-sidebar>{article}</div>",
+                 f"<form><div class='sidebar'>{article}<div class='sidebar'>Aside</div></div></form>", f"<main>{story}</main>",
+                 f"<div class='with-footer'>{story}</div>"):
+        lines = main_text(f"<body><div class='site-footer'>Us</div>{page}</body>").split("\n")
+        assert [line[:6].strip("x") for line in lines] == ["Search", "300", "Menu", "200"]
+    assert main_text("<p class='ad'>Buy<p>All that <b>follows") == "Buy\nAll that follows"
+
+
 def test_chat_round_trip(spark):
     # Invented turns; some texts imitate the template's own marks.
     turns = [(1, 1, "user", "a<|turn|>b\\"), (1, 2, "user", "<\\|<\\\\||<"), (1, 3, "assistant", "<|end|>"), (1, 3, "assistant", "x<"),

@@ -10,6 +10,8 @@ so each step is a few NumPy operations.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from matchcast.llm.arrow_text import WORD_BYTES, add_text_results, free_name
+from matchcast.llm.spread import stored
 
 WINDOW_WORDS = 10
 #: Benchmark text that one pass over the documents searches for; more text takes more passes.
@@ -162,18 +165,23 @@ def add_overlap(docs: DataFrame, items: list[tuple[str | None, str | None]], kee
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id, n_words, hit_words and items of every document against the whole benchmark."""
-    parts = []
-    for items in item_passes(benchmark):
-        found, name = add_overlap(docs.select("doc_id", "text"), items, ["doc_id"], window)
-        parts.append(found.select("doc_id", f"{name}.*"))
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionAll(part)
-    union = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "items")}
-    return merged.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *union.values())
+    """doc_id, n_words, hit_words and items of every document against the whole benchmark.
+
+    Each row of ``docs`` gives one row, also if its doc_id is null or repeated.
+    """
+    docs, passes = docs.select("doc_id", "text"), item_passes(benchmark)
+    items, more = next(passes), next(passes, None)
+    if more is None:
+        found, name = add_overlap(docs, items, ["doc_id"], window)
+        return found.select("doc_id", f"{name}.*")
+    docs = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    merged = None
+    for items in chain((items, more), passes):
+        found, name = add_overlap(docs, items, ["row", "doc_id"], window)
+        part = found.select("row", "doc_id", f"{name}.*")
+        merged = part if merged is None else merged.unionAll(part)
+    union = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "items")]
+    return merged.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), *union).drop("row")
 
 
 def drop_overlapping(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

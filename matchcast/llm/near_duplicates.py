@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from matchcast.llm.arrow_text import Fingerprints, add_text_results, folded_words, mix, text_slices
+from matchcast.llm.arrow_text import Fingerprints, add_text_results, folded_words, free_name, mix, text_slices
 from matchcast.llm.spread import components, small_side, stored
 from matchcast.session import cut_lineage
 
@@ -222,6 +222,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each class, and documents without an id."""
-    extra = cut_lineage(near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct(), "extra")
-    return docs.join(small_side(extra), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each class: the one with the smallest doc_id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated.
+    """
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicate_classes(numbered.select(F.col(row).alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias(row), "class_id")
+    ranked = cut_lineage(numbered.select(row, F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", row).alias("rank"))
+                         .join(classes, row).select("class_id", "rank"), "ranked")
+    firsts = ranked.groupBy("class_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    extra = cut_lineage(ranked.join(small_side(cut_lineage(firsts, "firsts")), "class_id")
+                        .where(F.col(f"rank.{row}") != F.col(f"first.{row}")).select(f"rank.{row}"), "extra")
+    return numbered.join(small_side(extra), row, "left_anti").select(*docs.columns)

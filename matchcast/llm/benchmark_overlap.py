@@ -185,9 +185,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def drop_overlapping(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no window of any benchmark item, with their own columns."""
+    """The documents that hold no full window of any benchmark item, with their own columns.
+
+    Items shorter than a window are too common in other texts to drop a document for.
+    """
     columns = docs.columns
     for items in item_passes(benchmark):
-        found, name = add_overlap(docs, items, None, window)
+        long = [(item, text) for item, text in items if len(plain_words(text or "")) >= window]
+        found, name = add_overlap(docs, long, None, window)
         docs = found.where(F.size(f"{name}.hit_words") == 0).select(*columns)
     return docs

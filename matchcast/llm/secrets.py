@@ -1,9 +1,11 @@
 """Finds and masks secrets in texts with Spark expressions only.
 
 Three patterns find assigned passwords and keys, cloud access keys and long
-hexadecimal strings. Other long tokens with letters and digits are judged by two
-character Markov models, one of random strings and one of ordinary words and
-identifiers: a token is a secret if the first explains it much better.
+hexadecimal strings. Other long tokens with letters are judged by two character
+Markov models, one of random strings and one of ordinary words and identifiers:
+a token is a secret if the first explains it much better. Without digits, a token
+may as well be a long word, a path or a name in camel case, so only its letters
+count there, whatever their case.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Tokens for the models: 16 characters or more, among them a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
+#: Tokens for the models: 16 characters or more, among them a letter.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Log-likelihood ratio above which a token is called random.
+#: Log-likelihood ratio above which a token with digits is called random.
 LEAST_RATIO = 8.0
+#: The same for each character of a token without digits, as long words have more rare pairs.
+LEAST_LETTER_RATIO = 1.0
 #: Documents that ordinary words are learned from at most, and known secrets learned from at most.
 SAMPLE_DOCUMENTS, SAMPLE_SECRETS = 1_000, 10_000
 MASK = "[secret]"
@@ -111,13 +115,20 @@ def add_secrets(docs: DataFrame, ratios: Iterable[float], text: str = "text") ->
 
     based = F.concat(*[labelled(_matches(body, *rule), k, kind) for k, (kind, rule) in enumerate(PATTERNS.items())])
     docs = docs.withColumns({name: based, f"{name}_tokens": _matches(body, TOKEN, 0, 16)})
-    table = F.lit(list(ratios))
+    ratios = list(ratios)
+    n, small = len(ALPHABET), range(ALPHABET.index("a"), ALPHABET.index("z") + 1)
+    table = F.lit(ratios)
+    letters = F.lit([r if i // n in small and i % n in small else 0.0 for i, r in enumerate(ratios)])
+
+    def total(pairs, values):
+        return F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + F.get(values, pair))
 
     def random(span):
         token = F.substring(body, span["start"] + 1, span["end"] - span["start"])
-        ratio = F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+        is_random = F.when(token.rlike("[0-9]"), total(_pairs(token), table) > LEAST_RATIO).otherwise(
+            total(F.array_distinct(_pairs(F.lower(token))), letters) > LEAST_LETTER_RATIO * F.length(token))
         apart = ~F.exists(name, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-        return apart & (ratio > LEAST_RATIO)
+        return apart & is_random
 
     added = labelled(F.filter(f"{name}_tokens", random), len(PATTERNS), "random")
     return docs.withColumn(name, F.array_sort(F.concat(name, added))).drop(f"{name}_tokens"), name

@@ -359,7 +359,7 @@ def _svr_partials(cands: np.ndarray, cs: np.ndarray, eps: np.ndarray, dim: int,
     return fn
 
 
-def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
+def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int | None = None,
                    tol: float = 1e-7, delta: float = 1e-6) -> list[LinearSVRModel]:
     """Weighted linear SVR for every ``{C, epsilon}`` in ``grid`` at once.
 
@@ -370,6 +370,9 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
     right-hand side, Spark sums the partials per candidate, and the driver
     solves one small system per candidate. Training rows never leave the
     executors.
+
+    Passes go on until every candidate has converged. With ``max_iter``, a
+    RuntimeError names those that have not after so many passes.
     """
     spark = train.sparkSession
     rows = train.select(vector_to_array("features").alias("x"), "label", "weight").cache()
@@ -382,8 +385,13 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
                            T.StructField("part", T.ArrayType(T.DoubleType()))])
     prev = np.full(len(grid), np.inf)
     active = np.ones(len(grid), dtype=bool)
-    for _ in range(max_iter):
+    passes = 0
+    while active.any():
         todo = [int(k) for k in np.flatnonzero(active)]
+        if passes == max_iter:
+            rows.unpersist()
+            raise RuntimeError(f"Linear SVR has not converged after {max_iter} passes for {[grid[k] for k in todo]}")
+        passes += 1
         parts = rows.mapInPandas(_svr_partials(beta, cs, eps, dim, delta, todo), schema)
         sums = (parts.groupBy("cand").agg(Summarizer.sum(array_to_vector("part")).alias("s"))
                 .collect())
@@ -404,8 +412,6 @@ def fit_linear_svr(train: DataFrame, grid: list[dict], max_iter: int = 100,
         active &= change > tol
         prev = objective
         beta = np.where(active[:, None], new_beta, beta)
-        if not active.any():
-            break
     rows.unpersist()
     return [LinearSVRModel(coefficients=list(map(float, b[:-1])), intercept=float(b[-1]))
             for b in beta]

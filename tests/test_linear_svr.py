@@ -49,3 +49,8 @@ def test_candidates_fitted_together_match_fitted_alone(rows):
     a = np.array(together[1].getOrDefault(together[1].coefficients))
     b = np.array(alone.getOrDefault(alone.coefficients))
     assert np.allclose(a, b, atol=1e-9)
+
+
+def test_unconverged_candidates_are_named(rows):
+    with pytest.raises(RuntimeError, match="'C': 5.0"):
+        fit_linear_svr(rows, GRID, max_iter=2)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm import (benchmark_overlap, decision_list, main_text, near_duplicates as near_duplicates_, packing, quality,
-                           repeats, secrets, toxicity)
+                           repeats, secrets, toxicity, vector_search)
 from matchcast.llm.text_stats import COUNTS, add_counts
 from matchcast.session import cut_lineage
 
@@ -118,3 +118,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.col(f"{name}.score")
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score"),
                          (score >= 0.7).cast("int").alias("predicted"), F.size(f"{name}.starts").alias("n_toxic_words"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, by integer inner product."""
+    rows = table(spark, data_dir, "embeddings")
+    return vector_search.top_k(rows, rows.where("vec_id % 50 = 0"), "vec_id", "embedding", 5)

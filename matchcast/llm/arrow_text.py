@@ -17,10 +17,9 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
-_PRIME = 0x9E3779B97F4A7C15 | 3
-_INVERSE = pow(_PRIME, -1, 1 << 64)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+#: Two primes below 2^31, so that products fit into 64 bits, each with a base for the fingerprints' powers.
+_FIELDS = ((2147483647, 1000000007), (2147483629, 998244353))
+_powers = [(np.ones(1, np.uint64), np.ones(1, np.uint64)) for _ in _FIELDS]
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -92,26 +91,34 @@ def byte_values(folded: bool = False) -> np.ndarray:
 
 
 def _grow(n: int) -> None:
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, SLICE_BYTES * 2)
-        for name, base in (("_powers", _PRIME), ("_inverses", _INVERSE)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            globals()[name] = np.cumprod(table, dtype=np.uint64)
+    """Extends the tables of each base's powers and inverse powers to ``n`` entries at least."""
+    for k, (prime, base) in enumerate(_FIELDS):
+        while len(_powers[k][0]) < n:
+            size = len(_powers[k][0])
+            _powers[k] = tuple(np.concatenate([table, table * np.uint64(pow(b, size, prime)) % np.uint64(prime)])
+                               for table, b in zip(_powers[k], (base, pow(base, -1, prime))))
 
 
 class Fingerprints:
-    """64-bit fingerprints of any span of a sequence, after one pass over it."""
+    """Fingerprints of 62 bits of any span of a sequence, after one pass over it.
+
+    They are values of polynomials over two prime fields, so regular patterns
+    don't make different spans collide.
+    """
 
     def __init__(self, values: np.ndarray):
         n = len(values)
         _grow(n + 1)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * _powers[:n], out=self.sums[1:])
+        self.sums = []
+        for (prime, _), (powers, _), part in zip(_FIELDS, _powers, (values >> np.uint64(33), values & np.uint64(0x7FFFFFFF))):
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(part * powers[:n] % np.uint64(prime), out=sums[1:])
+            self.sums.append(sums)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * _inverses[start])
+        high, low = ((sums[end] - sums[start]) % np.uint64(prime) * inverses[start] % np.uint64(prime)
+                     for (prime, _), (_, inverses), sums in zip(_FIELDS, _powers, self.sums))
+        return mix(high << np.uint64(31) | low)
 
 
 def word_bounds(is_word: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

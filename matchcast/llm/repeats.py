@@ -12,8 +12,8 @@ the work small and the result exact:
   bytes. A prefix found in one place only is unique and drops out. A stretch
   that an earlier document has in full is a repeat in full.
 * Stretches that agree in their prefix and not in all their bytes may still share
-  some strings. They go on only if they also agree in a longer part, to the left
-  or right of the prefix: the strings in them are ranked by doubling and sorted again.
+  some strings. Ranks of ever longer parts, of 33, 44 and at last 50 bytes, are
+  sorted in turn, and only what still has an equal elsewhere goes on to the next.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ LENGTH = 50
 PREFIX = 16
 #: Strings that start at least this far before the chosen prefix share what is left of it, the others what is right.
 HALF = (LENGTH - PREFIX) // 2
+#: Neighbouring strings that are ranked together before each is ranked by itself.
+PART = 7
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -78,14 +80,24 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     return {"text": text, "sides": sides, "start": first - starts[text], "strings": count, "prefix": prefix[chosen[first]], "whole": whole}
 
 
-def doubled_ranks(data: np.ndarray) -> np.ndarray:
-    """Rank of the 50-byte string at every position, from pairs of ranks at growing offsets."""
-    at = np.arange(len(data) - PREFIX + 1)
-    rank, length = Fingerprints(byte_values()[data]).spans(at, at + PREFIX), PREFIX
-    while length < LENGTH:
-        offset = min(length, LENGTH - length)
-        rank, length = mix(rank[:-offset] * _ODD + rank[offset:]), length + offset
-    return rank
+def open_parts(data: np.ndarray, start: np.ndarray, strings: np.ndarray) -> dict[str, np.ndarray]:
+    """The strings of one text's stretches, in groups of at most seven neighbours at fixed distances from the chosen prefix.
+
+    Gives each group's first string, their number and the rank of the 44 bytes
+    that all strings at these distances share.
+    """
+    prints = Fingerprints(byte_values()[data])
+    at = start[:, None] + np.arange(LENGTH - PREFIX + 1)
+    ahead = (prints.spans(at, at + PREFIX) >> np.uint64(32)).argmin(1)
+    least = (ahead - strings + 1) // PART
+    count = ahead // PART - least + 1
+    owner = np.repeat(np.arange(len(start)), count)
+    part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + least[owner]
+    core = (start + ahead)[owner] - part * PART
+    first = np.maximum(start[owner], core - PART + 1)
+    last = np.minimum((start + strings - 1)[owner], core)
+    rank = mix(prints.spans(core, core + LENGTH - PART + 1) + part.astype(np.uint64) * _ODD)
+    return {"rank": rank.view(np.int64), "start": first, "strings": last - first + 1}
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,20 +162,33 @@ def _repeated_strings(docs: DataFrame, open_stretches: DataFrame) -> DataFrame:
     places = stored(open_stretches.groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
                                                          F.collect_list("strings").alias("counts")), "places")
 
-    def rank(batches):
+    def divide(batches):
         for batch in batches:
             texts = batch.column("text")
             for i, (doc_id, starts, counts) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "starts", "counts")))):
-                ranks = doubled_ranks(next(text_slices(texts.slice(i, 1)))[2])
-                counts = np.array(counts)
-                at = np.repeat(np.array(starts), counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield pa.RecordBatch.from_arrays([pa.array(ranks[at].view(np.int64)), pa.array(np.full(len(at), doc_id)),
-                                                  pa.array(at.astype(np.int32))], ["rank", "doc_id", "start"])
-
-    ranked = stored(docs.join(small_side(places, F.size("starts")), "doc_id").mapInArrow(rank, "rank long, doc_id long, start int"), "ranks")
-    first = ranked.groupBy("rank").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
-        .where("first_id < last_id")
-    return ranked.join(first, "rank").where("doc_id > first_id").select("doc_id", "start", F.lit(1).cast("short").alias("strings"))
+                data = next(text_slices(texts.slice(i, 1)))[2]
+                parts, raw = open_parts(data, np.array(starts), np.array(counts)), data.tobytes()
+                ends = parts["start"] + parts["strings"] - 1 + LENGTH
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts["rank"]), pa.array(np.full(len(ends), doc_id)), pa.array(parts["start"].astype(np.int32)),
+                     pa.array(parts["strings"].astype(np.int16)), pa.array([raw[a:b] for a, b in zip(parts["start"], ends)], pa.binary())],
+                    ["rank", "doc_id", "start", "strings", "bytes"])
+
+    parts = stored(docs.join(small_side(places, F.size("starts")), "doc_id")
+                   .mapInArrow(divide, "rank long, doc_id long, start int, strings short, bytes binary"), "open-parts")
+    alike = parts.join(small_side(stored(_shared_ranks(parts).select("rank"), "shared-ranks")), "rank")
+    place = F.explode(F.sequence(F.lit(0), F.col("strings") - 1))
+    strings = alike.select("doc_id", "start", "bytes", place.alias("place")).select(
+        F.xxhash64(F.substring("bytes", F.col("place") + 1, F.lit(LENGTH))).alias("rank"), "doc_id",
+        (F.col("start") + F.col("place")).alias("start"))
+    return strings.join(_shared_ranks(strings), "rank").where("doc_id > first_id") \
+        .select("doc_id", "start", F.lit(1).cast("short").alias("strings"))
+
+
+def _shared_ranks(ranked: DataFrame) -> DataFrame:
+    """Ranks that occur in several documents, with the first of these."""
+    return ranked.groupBy("rank").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
+        .where("first_id < last_id").select("rank", "first_id")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

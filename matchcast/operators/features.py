@@ -116,8 +116,8 @@ def tag_conference_games(games: DataFrame, membership: DataFrame) -> DataFrame:
     return tagged.withColumn("is_conf_game", F.coalesce(same, F.lit(False)))
 
 
-def participant_rows(games: DataFrame) -> DataFrame:
-    """Each completed game twice, once from each side's point of view.
+def participant_rows(games: DataFrame, keep: tuple[str, ...] = ("id", "season")) -> DataFrame:
+    """Each completed game twice, once from each side's point of view, with the game's ``keep`` columns.
 
     Built from one scan with ``inline`` over a two-element array; a tie is a
     loss for both sides.
@@ -130,7 +130,7 @@ def participant_rows(games: DataFrame) -> DataFrame:
             F.col(f"{own}_score").alias("own_score"),
             F.col(f"{other}_score").alias("other_score"))
 
-    rows = games.select("id", "season", F.inline(F.array(side(True, "home", "away"),
+    rows = games.select(*keep, F.inline(F.array(side(True, "home", "away"),
                                                          side(False, "away", "home"))))
     return rows.withColumn(
         "win", F.when(F.col("own_score") > F.col("other_score"), 1).otherwise(0))
@@ -233,6 +233,21 @@ def candidate_features(columns: list[str],
             if f"{side}_{b}" in present]
 
 
+def align_features(rows: DataFrame, key: str, medians: dict[str, float], absent: frozenset[str] = frozenset()) -> DataFrame:
+    """Scoring rows in a trained model's feature order, with missing values filled.
+
+    ``medians`` holds the model's features in order with their training medians.
+    A feature that ``rows`` lacks, or that is named in ``absent``, counts as NULL, and
+    each NULL becomes the median; ``filled`` counts them. Other columns are dropped.
+    """
+    known = set(rows.columns) - absent
+    values = [F.col(f).cast("double") if f in known else F.lit(None).cast("double") for f in medians]
+    return rows.select(
+        key, F.array(*map(F.lit, medians)).cast("array<string>").alias("feature_names"),
+        F.array(*[F.coalesce(v, F.lit(m)) for v, m in zip(values, medians.values())]).cast("array<double>").alias("features"),
+        sum((v.isNull().cast("int") for v in values), F.lit(0)).alias("filled"))
+
+
 def null_shares(df: DataFrame, cols: list[str]) -> DataFrame:
     """NULL share of each column as one row per column (one aggregate pass)."""
     shares = df.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in cols])

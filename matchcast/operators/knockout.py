@@ -16,6 +16,8 @@ no possible opponent (a bye or walkover) advances for sure.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from matchcast.session import cut_lineage
 # Stages reported per entrant: 1 = in the main draw (last 64) ... 7 = champion.
 STAGE_COLUMNS = ["p_r64", "p_r32", "p_r16", "p_r8", "p_r4", "p_final", "p_champion"]
 
+# Rounds of the main draw, after the play-ins.
+MAIN_ROUNDS = 6
+
 # Shape of a complete bracket.
 MIN_PLAYINS = 4
 MIN_FIRST_ROUND = 32
@@ -248,65 +253,129 @@ def meeting_level(leaf_a: F.Column, leaf_b: F.Column) -> F.Column:
     return level
 
 
+class _Field:
+    """One bracket's teams, the chance of each to beat each other and the level at which they meet."""
+
+    def __init__(self, leaves: pd.DataFrame, pairs: pd.DataFrame):
+        self.teams = leaves["team_id"].to_numpy()
+        self.leaf = leaves["leaf"].fillna(-1).to_numpy().astype(np.int64)
+        index = pd.Index(self.teams)
+        at = index.get_indexer(pairs["team_a"]), index.get_indexer(pairs["team_b"])
+        self.p = np.zeros((len(index), len(index)))
+        self.level = np.full(self.p.shape, -1)
+        self.p[at], self.level[at] = pairs["p"], pairs["level"]
+
+    def chances(self, stages: int, winners: dict[int, list[int]] | None = None) -> np.ndarray:
+        """Each team's chance to reach each stage; ``winners`` lists the teams (by number) known to have won in a round."""
+        reach, out = np.ones(len(self.teams)), []
+        for k in range(stages):
+            rivals = self.level == k
+            reach = reach * np.where(rivals.any(1), np.where(rivals, self.p, 0) @ reach, 1.0)
+            if k:
+                reach[self.leaf < 0] = 0
+            for winner in (winners or {}).get(k, ()):
+                reach[(self.leaf >> k) == (self.leaf[winner] >> k)] = 0
+                reach[winner] = 1
+            out.append(reach)
+        return np.stack(out, 1)
+
+
+def _per_bracket(leaves: DataFrame, pair_probs: DataFrame, compute, schema: str) -> DataFrame:
+    """Runs ``compute(bracket_id, leaves, pairs)`` for each bracket, whose field is bounded by its shape.
+
+    Pairs come with the level at which they meet; those that never do are left out.
+    """
+    leaves = cut_lineage(leaves, "leaves")
+    a = leaves.select("bracket_id", F.col("team_id").alias("team_a"), F.col("leaf").alias("leaf_a"), F.col("unit").alias("unit_a"))
+    b = leaves.select("bracket_id", F.col("team_id").alias("team_b"), F.col("leaf").alias("leaf_b"), F.col("unit").alias("unit_b"))
+    level = F.when(F.col("leaf_a").isNotNull() & F.col("leaf_b").isNotNull(),
+                   meeting_level(F.col("leaf_a"), F.col("leaf_b"))) \
+        .when(F.col("unit_a") == F.col("unit_b"), F.lit(0))
+    pairs = (pair_probs.join(a, ["bracket_id", "team_a"]).join(b, ["bracket_id", "team_b"])
+             .select("bracket_id", "team_a", "team_b", "p", level.alias("level")).filter(F.col("level").isNotNull()))
+    return leaves.withColumnRenamed("bracket_id", "bracket").groupBy("bracket").cogroup(pairs.groupBy("bracket_id")).applyInPandas(compute, schema)
+
+
 def advancement_probabilities(leaves: DataFrame, pair_probs: DataFrame,
                               stages: int = 7) -> DataFrame:
     """Exact probability that each entrant reaches each stage, one row per stage > 0.
 
     ``pair_probs`` holds both orientations ``(bracket_id, team_a, team_b, p)``.
-    Each round runs two windows over the ordered pairs, partitioned by each
-    side in turn, so the plan grows linearly with the rounds and each window
-    partition holds one team's opponents. The pairs are hash-partitioned by
-    bracket once; every window's keys start with the bracket, so all fourteen
-    windows reuse that partitioning and only sort locally. A bracket holds at
-    most one pair per two entrants of its bounded field.
+    Brackets are spread over tasks; within one, each round is a product of the
+    pair matrix with the chances to be there.
     """
-    leaves = cut_lineage(leaves, "leaves")
-    la = leaves.select("bracket_id", F.col("team_id").alias("team_a"),
-                       F.col("leaf").alias("leaf_a"), F.col("unit").alias("unit_a"))
-    lb = leaves.select("bracket_id", F.col("team_id").alias("team_b"),
-                       F.col("leaf").alias("leaf_b"), F.col("unit").alias("unit_b"))
-    level = F.when(F.col("leaf_a").isNotNull() & F.col("leaf_b").isNotNull(),
-                   meeting_level(F.col("leaf_a"), F.col("leaf_b"))) \
-        .when(F.col("unit_a") == F.col("unit_b"), F.lit(0))
-    pairs = (pair_probs.join(la, ["bracket_id", "team_a"]).join(lb, ["bracket_id", "team_b"])
-             .select("bracket_id", "team_a", "team_b", "p", level.alias("level"),
-                     F.col("leaf_a").isNotNull().alias("placed_a"),
-                     F.col("leaf_b").isNotNull().alias("placed_b"))
-             .filter(F.col("level").isNotNull())
-             .withColumns({"r_a": F.lit(1.0), "r_b": F.lit(1.0)})
-             .repartition("bracket_id"))
-    pairs = cut_lineage(pairs, "pairs")
-    by_a = Window.partitionBy("bracket_id", "team_a")
-    by_b = Window.partitionBy("bracket_id", "team_b")
-    for k in range(stages):
-        at_k = F.col("level") == k
-        s_a = F.sum(F.when(at_k, F.col("r_b") * F.col("p"))).over(by_a)
-        n_a = F.count(F.when(at_k, F.lit(1))).over(by_a)
-        s_b = F.sum(F.when(at_k, F.col("r_a") * (1.0 - F.col("p")))).over(by_b)
-        n_b = F.count(F.when(at_k, F.lit(1))).over(by_b)
-        pairs = pairs.withColumn("s_a", F.when(n_a > 0, s_a).otherwise(F.lit(1.0)))
-        pairs = pairs.withColumn("s_b", F.when(n_b > 0, s_b).otherwise(F.lit(1.0)))
-        keep_a = F.lit(1.0) if k == 0 else F.when(F.col("placed_a"), 1.0).otherwise(0.0)
-        keep_b = F.lit(1.0) if k == 0 else F.when(F.col("placed_b"), 1.0).otherwise(0.0)
-        pairs = pairs.withColumns({
-            "r_a": F.col("r_a") * F.col("s_a") * keep_a,
-            "r_b": F.col("r_b") * F.col("s_b") * keep_b,
-            f"stage_{k + 1}": F.col("r_a") * F.col("s_a") * keep_a,
-        }).drop("s_a", "s_b")
-    stage_cols = [f"stage_{k + 1}" for k in range(stages)]
-    per_team = cut_lineage(pairs.groupBy("bracket_id", "team_a").agg(
-        *[F.first(c).alias(c) for c in stage_cols]), "reach")
-    # A team with no possible opponent at all advances through every round.
-    lonely = (leaves.select("bracket_id", F.col("team_id").alias("team_a"), "leaf")
-              .join(per_team.select("bracket_id", "team_a"), ["bracket_id", "team_a"], "left_anti")
-              .select("bracket_id", "team_a",
-                      *[(F.lit(1.0) if k == 0 else F.when(F.col("leaf").isNotNull(), 1.0)
-                         .otherwise(0.0)).alias(f"stage_{k + 1}") for k in range(stages)]))
-    allteams = per_team.unionByName(lonely)
-    stacked = ", ".join(f"{k + 1}, stage_{k + 1}" for k in range(stages))
-    long = allteams.selectExpr("bracket_id", "team_a AS team_id",
-                               f"stack({stages}, {stacked}) AS (stage, prob)")
-    return long.filter(F.col("prob") > 0).withColumn("stage", F.col("stage").cast("int"))
+    def compute(key, teams, pairs):
+        field = _Field(teams, pairs)
+        chances = field.chances(stages)
+        team, stage = np.nonzero(chances > 0)
+        return pd.DataFrame({"bracket_id": key[0], "team_id": field.teams[team], "stage": stage + 1, "prob": chances[team, stage]})
+
+    return _per_bracket(leaves, pair_probs, compute, "bracket_id long, team_id long, stage int, prob double")
+
+
+def decided_winners(bracket: DataFrame) -> DataFrame:
+    """Winners of finished main-draw games as (bracket_id, round, team_id).
+
+    A side whose winner flag alone is true has won, otherwise the higher score has.
+    """
+    done = bracket.filter(F.col("round").between(1, MAIN_ROUNDS) & (F.lower(F.trim(F.col("status"))) == "post"))
+    home, away = (F.coalesce(F.col(f"{side}_winner"), F.lit(False)) for side in ("home", "away"))
+    ahead = F.col("home_score") - F.col("away_score")
+    winner = F.when(home & ~away, F.col("home_team_id")).when(away & ~home, F.col("away_team_id")) \
+        .when(ahead > 0, F.col("home_team_id")).when(ahead < 0, F.col("away_team_id"))
+    return done.select("bracket_id", "round", winner.alias("team_id")).filter(valid_team("team_id"))
+
+
+def title_race(leaves: DataFrame, pair_probs: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every entrant's title chance before the tournament and after each round with a decided game.
+
+    ``winners`` comes from ``decided_winners``. After round r, decided games up to
+    that round are facts; all others are still forecasts, also within decided
+    rounds. Only entrants with a place in the draw can have won.
+    """
+    won = winners.groupBy("bracket_id", "team_id").agg(F.bit_or(F.expr("shiftleft(1, round)")).alias("won"))
+    leaves = leaves.join(won, ["bracket_id", "team_id"], "left").withColumn("won", F.coalesce("won", F.lit(0)))
+
+    def compute(key, teams, pairs):
+        field = _Field(teams, pairs)
+        won = np.where(field.leaf >= 0, teams["won"], 0)
+        facts = {k: np.flatnonzero(won >> k & 1).tolist() for k in range(1, MAIN_ROUNDS + 1) if (won >> k & 1).any()}
+        rows = [pd.DataFrame({"bracket_id": key[0], "after_round": after, "team_id": field.teams, "p_champion": field.chances(
+            MAIN_ROUNDS + 1, {k: facts[k] for k in facts if k <= after})[:, -1]}) for after in range(max(facts, default=0) + 1)]
+        return pd.concat(rows)
+
+    return _per_bracket(leaves, pair_probs, compute, "bracket_id long, after_round int, team_id long, p_champion double")
+
+
+def best_bracket(leaves: DataFrame, pair_probs: DataFrame, points: tuple[float, ...] = (1, 2, 4, 8, 16, 32)) -> DataFrame:
+    """The filled bracket with the highest expected score, one pick per game that has any team.
+
+    ``points`` holds the score of a right pick per round. The best score with a
+    team as a game's winner is its own expected points plus the best
+    scores of the two games below, one of which it won; picks are read back from the final down.
+    """
+    def compute(key, teams, pairs):
+        field = _Field(teams, pairs)
+        chances = field.chances(len(points) + 1)
+        placed = np.flatnonzero(field.leaf >= 0)
+        leaf, chances = field.leaf[placed], chances[placed]
+        value, best = np.zeros(len(placed)), {}
+        for k, worth in enumerate(points, 1):
+            other = [best[k - 1, game][0] if (k - 1, game) in best else 0.0 for game in (leaf >> (k - 1)) ^ 1]
+            value = value + other + worth * chances[:, k]
+            for team, game in enumerate(leaf >> k):
+                best[k, game] = max(best.get((k, game), (-1.0, -1)), (value[team], team))
+        picks = {}
+        for k, game in sorted(best, reverse=True):
+            above = picks.get((k + 1, game >> 1))
+            picks[k, game] = above if above is not None and leaf[above] >> k == game else best[k, game][1]
+        rows = [(key[0], k, game, field.teams[placed[team]], chances[team, k], points[k - 1] * chances[team, k])
+                for (k, game), team in picks.items()]
+        out = pd.DataFrame(rows, columns=["bracket_id", "round", "game", "pick_team_id", "prob", "expected_points"])
+        return out.assign(expected_total=out["expected_points"].sum())
+
+    return _per_bracket(leaves, pair_probs, compute, "bracket_id long, round int, game int, pick_team_id long, prob double, "
+                                                     "expected_points double, expected_total double")
 
 
 def advancement_table(long: DataFrame, entrant_rows: DataFrame) -> DataFrame:

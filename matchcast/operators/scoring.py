@@ -202,6 +202,16 @@ def grade_picks(picks: DataFrame, bracket: DataFrame) -> DataFrame:
                     (F.col("pick_team_id") == F.col("winner_team_id")).alias("correct")))
 
 
+def track_record(predictions: DataFrame, bracket: DataFrame) -> DataFrame:
+    """How often the picks of each season, round and confidence tier were right, next to the chance they promised."""
+    picks = pick_winners(predictions)
+    graded = grade_picks(picks, bracket).select("game_id", "correct").join(picks, "game_id") \
+        .join(predictions.select("game_id", "season", "round", "confidence"), "game_id")
+    return graded.groupBy("season", "round", "confidence").agg(
+        F.count("*").alias("games"), F.count_if("correct").alias("correct"),
+        F.avg(F.col("correct").cast("double")).alias("accuracy"), F.avg("pick_prob").alias("mean_pick_prob"))
+
+
 def tier_counts(predictions: DataFrame) -> DataFrame:
     """Games per confidence tier and in total; an empty tier counts 0."""
     c = F.col("confidence")

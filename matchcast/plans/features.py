@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.operators import drift, form, ratings
 from matchcast.operators import features as FE
 from matchcast.plans.league import League
 
@@ -81,3 +82,25 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
     return FE.dataset_profile(lg.wide_training, lg.feature_names)
+
+
+def pregame_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record, margin, rest and poll rank as known before every game."""
+    lg = League(spark, data_dir)
+    return form.pregame_form(lg.games, lg.raw("ranking_feed"))
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's rating per season, adjusted for opponents and home advantage."""
+    return ratings.team_ratings(League(spark, data_dir).games)
+
+
+def roster_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each team's roster and scoring returns from the season before."""
+    return form.roster_continuity(League(spark, data_dir).raw("player_season_feed"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, target: int = 2024) -> DataFrame:
+    """Every model feature compared between the training seasons and those from ``target`` on."""
+    lg = League(spark, data_dir, target_season=target)
+    return drift.feature_drift(lg.wide_training, lg.feature_names, target)

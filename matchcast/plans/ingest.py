@@ -6,11 +6,15 @@ until the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import normalize as N
 from matchcast.session import work_dir
-from matchcast.sources.tables import read_table, write_table
+from matchcast.sources.tables import read_pages, read_table, unfinished_seasons, write_table
+
+log = logging.getLogger(__name__)
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,13 @@ def _stored(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def landed_records(spark: SparkSession, pages_dir: str, feed: str) -> DataFrame:
+    """Every record of a feed's landed JSON pages, flattened; seasons that lack their last page are reported."""
+    for season, pages in unfinished_seasons(spark, pages_dir, feed).collect():
+        log.warning("%s: season %s has %d pages, but not its last one", feed, season, pages)
+    return N.flatten_records(read_pages(spark, pages_dir, feed))
+
+
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.normalize_team_stats(read_table(spark, data_dir, "team_season_feed"))
 

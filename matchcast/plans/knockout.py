@@ -147,6 +147,18 @@ def bracket_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.bracket_view(t.bracket, t.positions)
 
 
+def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entrant's title chance before its tournament and after each round played so far."""
+    t = _t(spark, data_dir)
+    return K.title_race(t.leaves, t.pair_probabilities, K.decided_winners(t.bracket))
+
+
+def best_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The picks with the highest expected pool score for every tournament."""
+    t = _t(spark, data_dir)
+    return K.best_bracket(t.leaves, t.pair_probabilities)
+
+
 def upset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-round upsets and the chance the stand-in model gave the winner.
 

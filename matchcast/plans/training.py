@@ -15,9 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.operators import features as FE
 from matchcast.operators import models as MD
+from matchcast.operators import scoring as S
 from matchcast.operators import selection as SEL
 from matchcast.plans.league import League
+from matchcast.plans.slates import slate_of
 from matchcast.session import work_dir
 from matchcast.sources.tables import export_csv
 
@@ -137,6 +140,23 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("value").isNull().alias("imputed"))
 
 
+#: Features without values as long as no poll of the season has arrived.
+POLL_FEATURES = frozenset(f"{side}_{rank}" for side in ("home", "away", "diff") for rank in ("ap_rank", "coach_rank", "is_ranked"))
+
+
+def align_features(spark: SparkSession, data_dir: str, season: int | None = None,
+                   absent: frozenset[str] = POLL_FEATURES) -> DataFrame:
+    """The latest season's tournament games as rows that the trained model accepts, with a count of filled values."""
+    t = Trainer.of(spark, data_dir)
+    imputer = _imputer(t)
+    medians = dict(zip(imputer.getInputCols(), imputer.getOrDefault(imputer.values)))
+    known = S.team_season_features(t.league.team_features, t.league.conference_features).withColumn("known", F.lit(1))
+    stats = FE.stat_columns(known)
+    games = slate_of(t.league, season).select("game_id", "season", "home_team_id", "away_team_id")
+    rows = FE.differentials(FE.join_sides(games, known, stats), stats).filter("home_known = 1 AND away_known = 1")
+    return FE.align_features(rows, "game_id", medians, absent)
+
+
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate training medians (bounded memory per column) with non-NULL counts."""
     t = Trainer.of(spark, data_dir)

@@ -47,15 +47,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs.
+    """Shared folder for job outputs, the same one in every session with the same settings.
 
-    ``spark.matchcast.output.dir`` when set, else the checkpoint folder, else
+    ``spark.matchcast.output.dir`` when set, else ``spark.checkpoint.dir``
+    itself (Spark's own checkpoints lie in a new subfolder of it per session), else
     the session's warehouse folder. On a cluster, a warehouse on a machine's own
     disk is an error.
     """
-    configured = spark.conf.get("spark.matchcast.output.dir", None)
-    if configured:
-        return configured
+    for setting in ("spark.matchcast.output.dir", "spark.checkpoint.dir"):
+        configured = spark.conf.get(setting, None) or spark.sparkContext.getConf().get(setting, None)
+        if configured:
+            return configured
     root = checkpoint_root(spark)
     if root:
         return root
@@ -82,9 +84,17 @@ def cut_lineage(df, name: str = "stage"):
     folder and reads it back. Either survives lost executors, and both keep
     plans that reuse a result several times from re-planning its lineage.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
+    if checkpoint_root(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
-    path = work_dir(spark, name)
+    return stored_table(df, name)
+
+
+def stored_table(df, name: str = "stage"):
+    """Writes a DataFrame as Parquet under the shared output folder and reads it back.
+
+    For loops: what Spark infers about a checkpoint's columns grows with every
+    step, while a table that is read starts anew.
+    """
+    path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -110,18 +110,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(path)
 
 
-def read_pages(spark: SparkSession, path: str, record_schema: T.StructType) -> DataFrame:
-    """Landed JSON pages ``{data: [records], meta: {next_cursor}}`` as one row per record.
-
-    Each line of the files under ``path`` is one page. A page without ``data``
-    gives no rows.
-    """
+def _pages(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Landed pages with the season of their folder; a page that doesn't parse is an error, not a loss."""
     page = T.StructType([
-        T.StructField("data", T.ArrayType(record_schema)),
+        T.StructField("data", T.ArrayType(FEED_SCHEMAS[feed])),
         T.StructField("meta", _fields(("next_cursor", T.StringType()))),
+        T.StructField("season", T.IntegerType()),
     ])
-    pages = spark.read.schema(page).json(path)
-    return pages.select(F.explode("data").alias("r")).select("r.*")
+    return spark.read.schema(page).option("mode", "FAILFAST").json(path)
+
+
+def read_pages(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Landed JSON pages of a feed as one row per record, with the feed's own columns.
+
+    ``path`` holds one folder ``season=...`` per requested season; each line of
+    their files is a page ``{data: [records], meta: {next_cursor}}``. Repeated
+    records stay, and a page without records gives no rows. In feeds whose
+    records may name a wrong season, the requested one replaces it.
+    """
+    names = FEED_SCHEMAS[feed].names
+    requested = ("season", "request_season") if "request_season" in names else ()
+    records = _pages(spark, path, feed).select("season", F.explode("data").alias("record"))
+    return records.select(*[F.col("season").alias(f) if f in requested else F.col("record")[f].alias(f) for f in names])
+
+
+def unfinished_seasons(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Seasons whose last page never landed: each of their pages points to a further one."""
+    last = F.max(F.col("meta.next_cursor").isNull())
+    return _pages(spark, path, feed).groupBy("season").agg(last.alias("finished"), F.count("*").alias("pages")) \
+        .filter(~F.col("finished")).select("season", "pages")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -164,3 +181,9 @@ def write_snapshot(df: DataFrame, root: str, run_date: str, predicted_at=None) -
     stamped = stamped.withColumn("run_date", F.lit(run_date))
     stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_date").parquet(root)
+
+
+def write_days(df: DataFrame, root: str) -> DataFrame:
+    """Stores rows by their ``season`` and ``run_date``, replacing just these days, and returns all that is stored."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season", "run_date").parquet(root)
+    return df.sparkSession.read.schema(df.schema).parquet(root).select(*df.columns)

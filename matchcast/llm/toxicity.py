@@ -26,9 +26,8 @@ SAMPLE_DOCUMENTS = 1_200
 #: Weights are kept by hash; word beginnings of these many bytes count if the word goes on.
 WEIGHTS = 1 << 18
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
-#: Words that are linked at most; a sentence or line that ends also ends the chain.
-CHAIN_WORDS = 64
 STEPS = 40
+#: Words are linked up to the end of their sentence or line.
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -47,9 +46,7 @@ def tokens(data: np.ndarray, starts: np.ndarray):
     stops = np.concatenate([[0], np.cumsum(_ENDS[data])])[begin]
     opens = np.ones(len(begin), bool)
     opens[1:] = (text[1:] != text[:-1]) | (stops[1:] != stops[:-1])
-    first = np.flatnonzero(opens)
-    place = np.arange(len(begin)) - np.repeat(first, np.diff(np.append(first, len(begin))))
-    return features, text, begin, end, place % CHAIN_WORDS == 0
+    return features, text, begin, end, opens
 
 
 @dataclass

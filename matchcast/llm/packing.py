@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 class ByteTokenizer:
-    """Byte-level BPE over a public rank file; special tokens in a text are ordinary text.
+    """Byte-level BPE over a public rank file; ``special`` tokens in a text have their own ids.
 
     A space before a word always starts a new piece of the text, so the ids of
     words met before are looked up instead of merged again. This does not hold
@@ -41,7 +43,7 @@ class ByteTokenizer:
     as a whole.
     """
 
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, special: dict[str, int]):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
@@ -49,9 +51,20 @@ class ByteTokenizer:
         self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self.opens_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[str, bytes] = {}
+        self.special = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
+        self.marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+        if max(*ranks.values(), *special.values(), 0) > np.iinfo("<u2").max:
+            raise ValueError(f"{rank_file} has ids that 16 bits can't hold")
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
+        found, at = [], 0
+        for mark in self.marks.finditer(text):
+            found += self._plain_ids(text[at:mark.start()]), self.special[mark.group()]
+            at = mark.end()
+        return b"".join([*found, self._plain_ids(text[at:])])
+
+    def _plain_ids(self, text: str) -> bytes:
         first, *words = text.split(" ")
         found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
@@ -71,7 +84,13 @@ class ByteTokenizer:
 
 @functools.lru_cache(1)
 def tokenizer(rank_file: str) -> ByteTokenizer:
-    return ByteTokenizer(rank_file)
+    """The tokenizer of a rank file, with the added tokens of the vocabulary's JSON file beside it, if there is one."""
+    definition = os.path.splitext(rank_file)[0] + ".json"
+    added = []
+    if os.path.exists(definition):
+        with open(definition, encoding="utf-8") as file:
+            added = json.load(file).get("added_tokens") or []
+    return ByteTokenizer(rank_file, {token["content"]: token["id"] for token in added})
 
 
 def default_ranks() -> str:

@@ -35,23 +35,40 @@ LEAST_LETTER_RATIO = 1.0
 #: Documents that ordinary words are learned from at most, and known secrets learned from at most.
 SAMPLE_DOCUMENTS, SAMPLE_SECRETS = 1_000, 10_000
 MASK = "[secret]"
+#: Numbers that are summed up in one run.
+RUN = 128
 
 
-def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
-    """Start and end (exclusive, in characters) of each match whose group is long enough."""
-    parts = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int>>)")
+def _running(sizes: Column) -> Column:
+    """The sum of each number and all before it.
+
+    Arrays only grow by copying, so numbers are summed up in short runs that
+    start from the total of the runs before, which keeps long arrays fast.
+    """
+    def sums(numbers: Column, before: Column) -> Column:
+        return F.aggregate(numbers, F.expr("CAST(array() AS array<int>)"), lambda done, x: F.concat(
+            done, F.array(x + F.coalesce(F.try_element_at(done, F.lit(-1)), before))))
+
+    def run(i: Column) -> Column:
+        return F.slice(sizes, i + 1, F.lit(RUN))
 
-    def step(state, part):
-        start = state["at"] + F.length(part["0"])
-        end = start + F.coalesce(F.length(part["1"]), F.lit(0))
-        found = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(part["2"]) >= least, F.concat(state["found"], found))
-                        .otherwise(state["found"]).alias("found"))
+    def total(i: Column) -> Column:
+        return F.aggregate(run(i), F.lit(0), lambda so_far, x: so_far + x)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(sizes) - 1, F.lit(0)), F.lit(RUN))
+    return F.flatten(F.zip_with(starts, sums(F.transform(starts, total), F.lit(0)), lambda i, end: sums(run(i), end - total(i))))
+
+
+def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
+    """Start and end (exclusive, in characters) of each match whose group is long enough, with the group's text."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    groups = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    sizes = F.zip_with(F.transform(F.split(text, pattern, -1), F.length), F.transform(found, F.length),
+                       lambda gap, size: gap + F.coalesce(size, F.lit(0)))
+    spans = F.transform(F.arrays_zip(F.transform(F.array(sizes), _running)[0], found, groups), lambda part: F.struct(
+        (part["0"] - F.length(part["1"])).alias("start"), part["0"].alias("end"), part["2"].alias("token")))
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["token"]) >= least)) \
+        .otherwise(F.expr("CAST(array() AS array<struct<start:int,end:int,token:string>>)"))
 
 
 def _code(character: Column) -> Column:
@@ -61,9 +78,8 @@ def _code(character: Column) -> Column:
 
 def _pairs(token: Column) -> Column:
     """A number for each pair of neighbouring characters."""
-    places = F.sequence(F.lit(1), F.length(token) - 1)
-    return F.transform(places, lambda i: _code(F.substring(token, i, F.lit(1))) * len(ALPHABET)
-                       + _code(F.substring(token, i + 1, F.lit(1))))
+    codes = F.transform(F.slice(F.split(token, ""), F.lit(1), F.length(token)), _code)
+    return F.filter(F.zip_with(codes, F.slice(codes, F.lit(2), F.length(token)), lambda a, b: a * len(ALPHABET) + b), F.isnotnull)
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
@@ -114,7 +130,8 @@ def add_secrets(docs: DataFrame, ratios: Iterable[float], text: str = "text") ->
                                                      F.lit(kind).alias("kind"), s["end"].alias("end")))
 
     based = F.concat(*[labelled(_matches(body, *rule), k, kind) for k, (kind, rule) in enumerate(PATTERNS.items())])
-    docs = docs.withColumns({name: based, f"{name}_tokens": _matches(body, TOKEN, 0, 16)})
+    tokens = free_name(docs, f"{name}_tokens")
+    docs = docs.withColumns({name: based, tokens: _matches(body, TOKEN, 0, 16)})
     ratios = list(ratios)
     n, small = len(ALPHABET), range(ALPHABET.index("a"), ALPHABET.index("z") + 1)
     table = F.lit(ratios)
@@ -124,14 +141,14 @@ def add_secrets(docs: DataFrame, ratios: Iterable[float], text: str = "text") ->
         return F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + F.get(values, pair))
 
     def random(span):
-        token = F.substring(body, span["start"] + 1, span["end"] - span["start"])
+        token = span["token"]
         is_random = F.when(token.rlike("[0-9]"), total(_pairs(token), table) > LEAST_RATIO).otherwise(
             total(F.array_distinct(_pairs(F.lower(token))), letters) > LEAST_LETTER_RATIO * F.length(token))
         apart = ~F.exists(name, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
         return apart & is_random
 
-    added = labelled(F.filter(f"{name}_tokens", random), len(PATTERNS), "random")
-    return docs.withColumn(name, F.array_sort(F.concat(name, added))).drop(f"{name}_tokens"), name
+    added = labelled(F.filter(tokens, random), len(PATTERNS), "random")
+    return docs.withColumn(name, F.array_sort(F.concat(name, added))).drop(tokens), name
 
 
 def is_kind(kind: str) -> Callable[[Column], Column]:

@@ -96,9 +96,12 @@ def toxic_words(chance: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(text, np.where(chance >= 0.5, chance, 0), n)
 
 
-def _joined(texts: list[str]):
-    _, _, data, starts = next(text_slices(pa.array(texts, pa.string()), 1 << 62))
-    return tokens(data, starts)
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, text and chain start flag of every word of all texts, read in slices to save memory."""
+    parts = [(features, text + lo, opens) for lo, _, data, starts in text_slices(pa.array(texts, pa.string()))
+             for features, text, _, _, opens in [tokens(data, starts)]]
+    features, text, opens = map(np.concatenate, zip(*parts))
+    return features, text, opens
 
 
 def telling_features(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -122,7 +125,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, shares: tuple[float, float
     model = ToxicModel(np.zeros(WEIGHTS + 1), np.zeros((2, 2)), np.array([0.0]), np.array([0.5]))
     if len(set(toxic.tolist())) < 2:
         return model
-    features, text, _, _, opens = _joined(texts)
+    features, text, opens = _joined(texts)
     fits = np.arange(len(texts)) % 3 != 0
     seen = [np.zeros(WEIGHTS + 1), np.zeros(WEIGHTS + 1)]
     for column in features.T:

@@ -1,4 +1,4 @@
-"""What was known about each team before a game: its form so far and its roster's turnover."""
+"""What was known about each team before a game: form so far, shared opponents and roster turnover."""
 
 from __future__ import annotations
 
@@ -36,6 +36,31 @@ def pregame_form(games: DataFrame, ballots: DataFrame, poll: str = "ap") -> Data
         "id", "is_home", "team_id", "season", "games_before", "win_rate", "mean_margin", "rest_days", "ap_rank")
 
 
+def common_opponents(slots: DataFrame, games: DataFrame, month: int = 3, day: int = 14) -> DataFrame:
+    """How both sides of each tournament slot did against shared opponents and each other, before the tournament.
+
+    ``slots`` have two teams each. Results count up to the given day of the season's second
+    year. Games are first summed up per season, team and opponent, so each opponent counts once.
+    """
+    early = games.filter(F.col("date") < F.make_date(F.col("season") + 1, F.lit(month), F.lit(day)))
+    margin = F.col("own_score") - F.col("other_score")
+    met = FE.participant_rows(early).groupBy("season", "team_id", "opponent_id").agg(
+        F.avg(margin).alias("margin"), F.count(F.lit(1)).alias("games"), F.count_if(margin > 0).alias("won"))
+    sides = slots.select("game_id", "season", F.col("home_team_id").alias("team_a_id"), F.col("away_team_id").alias("team_b_id"))
+    a = met.select("season", F.col("team_id").alias("team_a_id"), "opponent_id", F.col("margin").alias("a"), "games", "won")
+    b = met.select("season", F.col("team_id").alias("team_b_id"), "opponent_id", F.col("margin").alias("b"))
+    rows = sides.join(a, ["season", "team_a_id"], "left").join(b, ["season", "team_b_id", "opponent_id"], "left")
+    other = F.col("opponent_id")
+    shared = F.col("b").isNotNull() & (other != 0) & (other != F.col("team_a_id")) & (other != F.col("team_b_id"))
+    direct = other == F.col("team_b_id")
+    found = rows.groupBy("game_id", "season", "team_a_id", "team_b_id").agg(
+        F.count_if(shared).alias("common"), F.avg(F.when(shared, F.col("a"))).alias("margin_a"),
+        F.avg(F.when(shared, F.col("b"))).alias("margin_b"), F.coalesce(F.max(F.when(direct, F.col("games"))), F.lit(0)).alias("meetings"),
+        F.coalesce(F.max(F.when(direct, F.col("won"))), F.lit(0)).alias("wins_a"))
+    return found.select("game_id", "season", "team_a_id", "team_b_id", "common", "margin_a", "margin_b",
+                        (F.col("margin_a") - F.col("margin_b")).alias("edge"), "meetings", "wins_a")
+
+
 def roster_continuity(raw_players: DataFrame) -> DataFrame:
     """How much of a team's roster and scoring returns from the season before.
 

@@ -313,17 +313,18 @@ def advancement_probabilities(leaves: DataFrame, pair_probs: DataFrame,
     return _per_bracket(leaves, pair_probs, compute, "bracket_id long, team_id long, stage int, prob double")
 
 
-def decided_winners(bracket: DataFrame) -> DataFrame:
-    """Winners of finished main-draw games as (bracket_id, round, team_id).
-
-    A side whose winner flag alone is true has won, otherwise the higher score has.
-    """
-    done = bracket.filter(F.col("round").between(1, MAIN_ROUNDS) & (F.lower(F.trim(F.col("status"))) == "post"))
+def winner_id() -> F.Column:
+    """The winning team's id of a finished slot: a side whose winner flag alone is true, otherwise the higher score."""
     home, away = (F.coalesce(F.col(f"{side}_winner"), F.lit(False)) for side in ("home", "away"))
     ahead = F.col("home_score") - F.col("away_score")
-    winner = F.when(home & ~away, F.col("home_team_id")).when(away & ~home, F.col("away_team_id")) \
+    return F.when(home & ~away, F.col("home_team_id")).when(away & ~home, F.col("away_team_id")) \
         .when(ahead > 0, F.col("home_team_id")).when(ahead < 0, F.col("away_team_id"))
-    return done.select("bracket_id", "round", winner.alias("team_id")).filter(valid_team("team_id"))
+
+
+def decided_winners(bracket: DataFrame) -> DataFrame:
+    """Winners of finished main-draw games as (bracket_id, round, team_id)."""
+    done = bracket.filter(F.col("round").between(1, MAIN_ROUNDS) & (F.lower(F.trim(F.col("status"))) == "post"))
+    return done.select("bracket_id", "round", winner_id().alias("team_id")).filter(valid_team("team_id"))
 
 
 def title_race(leaves: DataFrame, pair_probs: DataFrame, winners: DataFrame) -> DataFrame:

@@ -33,6 +33,26 @@ def consensus_lines(odds: DataFrame) -> DataFrame:
                                          F.median("l.spread").alias("spread"))
 
 
+def win_chances(odds: DataFrame) -> DataFrame:
+    """The market's home win chance per game, from all vendors' money lines.
+
+    Dividing by the sum of both prices' chances takes out the vendor's margin. Each vendor
+    counts with its latest line that has both prices; lines that tie for the latest
+    count with the mean of their distinct chances. ``home_prob`` is the vendors' median.
+    """
+    def implied(side: str) -> F.Column:
+        price = F.col(f"moneyline.{side}").cast("double")
+        return F.when(price > 0, 100 / (price + 100)).when(price < 0, -price / (100 - price))
+
+    home, away = implied("home"), implied("away")
+    lines = odds.select("game_id", F.lower(F.trim("vendor")).alias("vendor"), "updated_at", (home / (home + away)).alias("chance"))
+    moments = lines.filter(F.col("chance").isNotNull()).groupBy("game_id", "vendor", "updated_at").agg(
+        F.sort_array(F.collect_set("chance")).alias("chances"))
+    mean = F.aggregate("chances", F.lit(0.0), lambda total, c: total + c) / F.size("chances")
+    latest = moments.groupBy("game_id", "vendor").agg(F.max(F.struct("updated_at", mean.alias("chance"))).alias("l"))
+    return latest.groupBy("game_id").agg(F.count(F.lit(1)).alias("vendors"), F.median("l.chance").alias("home_prob"))
+
+
 def compare_sources(scored: DataFrame, sources: list[str], by: list[str]) -> DataFrame:
     """Error and probability metrics of several predicted-margin columns on the same rows.
 
@@ -98,3 +118,22 @@ SELECT season, source, count(*) AS n_games, avg(abs(actual - predicted)) AS mae,
        avg(CASE WHEN (q > 0.5) = (y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM p GROUP BY season, source
 """
+
+# Per game, the median over vendors of their latest money line's home chance.
+WIN_CHANCES_SQL = """
+WITH prices AS (
+  SELECT game_id, lower(trim(vendor)) AS vendor, updated_at,
+         CASE WHEN moneyline.home > 0 THEN 100.0 / (moneyline.home + 100)
+              WHEN moneyline.home < 0 THEN -moneyline.home / (100.0 - moneyline.home) END AS home,
+         CASE WHEN moneyline.away > 0 THEN 100.0 / (moneyline.away + 100)
+              WHEN moneyline.away < 0 THEN -moneyline.away / (100.0 - moneyline.away) END AS away
+  FROM odds_feed
+),
+latest AS (
+  SELECT DISTINCT game_id, vendor, CAST(home AS DOUBLE) / (home + away) AS chance
+  FROM prices WHERE home IS NOT NULL AND away IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY game_id, vendor ORDER BY updated_at DESC NULLS LAST) = 1
+),
+vendors AS (SELECT game_id, vendor, avg(chance) AS chance FROM latest GROUP BY game_id, vendor)
+SELECT game_id, count(*) AS vendors, median(chance) AS home_prob FROM vendors GROUP BY game_id
+"""

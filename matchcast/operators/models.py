@@ -26,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -255,6 +255,13 @@ def feature_names(model: PipelineModel) -> list[str]:
     raise ValueError("model has no feature assembler")
 
 
+def coefficients(model: PipelineModel) -> dict[str, float]:
+    """A fitted linear model's coefficients on scaled features, by feature name and in order."""
+    reg = model.stages[-1]
+    found = reg.coefficients.toArray() if isinstance(reg, LinearRegressionModel) else reg.getOrDefault(reg.coefficients)
+    return dict(zip(feature_names(model), map(float, found)))
+
+
 # ---------------------------------------------------------------- linear families
 
 def label_stats(df: DataFrame, label: str = "label", weight: str = "weight") -> tuple[float, float]:

@@ -10,6 +10,8 @@ and the following group-by folds them map-side.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from matchcast.functions.columns import (
     spread_to_prob,
 )
 from matchcast.operators import features as FE
+from matchcast.operators import models as MD
 
 
 class StandInModel:
@@ -75,13 +78,8 @@ def matchup_features(pairs: DataFrame, features: DataFrame) -> DataFrame:
                        *[f"{side}_{s}" for s in stats for side in ("home", "away", "diff")])
 
 
-def neutral_scores(pairs: DataFrame, features: DataFrame, model) -> DataFrame:
-    """Neutral-site probability and spread for each pair ``(key..., team_a, team_b, season)``.
-
-    ``p_a = (F(s_ab) + F(-s_ba)) / 2`` and ``spread = (s_ab - s_ba) / 2``, where
-    ``s_xy`` is the model's margin for x at home against y. ``known`` tells
-    whether both teams have feature rows.
-    """
+def both_views(pairs: DataFrame, features: DataFrame) -> DataFrame:
+    """Each pair ``(key..., team_a, team_b, season)`` twice with its features: ``orient`` 0 has team_a at home, 1 team_b."""
     keys = [c for c in pairs.columns if c not in ("team_a", "team_b", "season")]
     stats = FE.stat_columns(features)
     oriented = pairs.select(*keys, "season", "team_a", "team_b", F.inline(F.array(
@@ -91,10 +89,20 @@ def neutral_scores(pairs: DataFrame, features: DataFrame, model) -> DataFrame:
                  F.col("team_a").alias("away_team")))))
     home = _side(features, "home", stats).withColumnRenamed("home_id", "home_team")
     away = _side(features, "away", stats).withColumnRenamed("away_id", "away_team")
-    rows = FE.differentials(
+    return FE.differentials(
         oriented.join(home, ["home_team", "season"], "left")
         .join(away, ["away_team", "season"], "left"), stats)
-    scored = model.transform(rows)
+
+
+def neutral_scores(pairs: DataFrame, features: DataFrame, model) -> DataFrame:
+    """Neutral-site probability and spread for each pair ``(key..., team_a, team_b, season)``.
+
+    ``p_a = (F(s_ab) + F(-s_ba)) / 2`` and ``spread = (s_ab - s_ba) / 2``, where
+    ``s_xy`` is the model's margin for x at home against y. ``known`` tells
+    whether both teams have feature rows.
+    """
+    keys = [c for c in pairs.columns if c not in ("team_a", "team_b", "season")]
+    scored = model.transform(both_views(pairs, features))
     s_ab = F.max(F.when(F.col("orient") == 0, F.col("prediction")))
     s_ba = F.max(F.when(F.col("orient") == 1, F.col("prediction")))
     known = F.min(F.coalesce(F.col("home_known"), F.lit(False))
@@ -107,6 +115,25 @@ def neutral_scores(pairs: DataFrame, features: DataFrame, model) -> DataFrame:
         ((F.col("s_ab") - F.col("s_ba")) / 2.0).alias("spread"))
 
 
+def explain_margins(pairs: DataFrame, features: DataFrame, model: PipelineModel) -> DataFrame:
+    """How many points each team statistic adds to team_a's neutral-site margin under a fitted linear model.
+
+    One row per pair with features on both sides and statistic; a pair's points add up to the spread
+    of ``neutral_scores``, as the intercept and all that both views share cancel out.
+    """
+    keys = [c for c in pairs.columns if c not in ("team_a", "team_b", "season")]
+    terms: dict[str, list] = {}
+    for k, (name, c) in enumerate(MD.coefficients(model).items()):
+        terms.setdefault(name.split("_", 1)[1], []).append(F.lit(c) * F.col("x")[k])
+    views = both_views(pairs, features).filter(F.col("home_known") & F.col("away_known"))
+    prepared = PipelineModel(stages=model.stages[:-1]).transform(views).select(
+        *keys, "team_a", "team_b", "orient", vector_to_array("features").alias("x"))
+    added = prepared.select(*keys, "team_a", "team_b", "orient", F.inline(F.array(*[
+        F.struct(F.lit(statistic).alias("statistic"), sum(parts[1:], parts[0]).alias("part")) for statistic, parts in terms.items()])))
+    part = F.when(F.col("orient") == 0, F.col("part")).otherwise(-F.col("part"))
+    return added.groupBy(*keys, "team_a", "team_b", "statistic").agg((F.sum(part) / 2).alias("points"))
+
+
 # ---------------------------------------------------------------- slates
 
 def valid_team(c) -> F.Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import drift, form, ratings
 from matchcast.operators import features as FE
+from matchcast.operators.scoring import valid_team
 from matchcast.plans.league import League
 
 
@@ -90,6 +91,12 @@ def pregame_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.pregame_form(lg.games, lg.raw("ranking_feed"))
 
 
+def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tournament game previewed by results against shared opponents."""
+    lg = League(spark, data_dir)
+    return form.common_opponents(lg.bracket.filter(valid_team("home_team_id") & valid_team("away_team_id")), lg.games)
+
+
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's rating per season, adjusted for opponents and home advantage."""
     return ratings.team_ratings(League(spark, data_dir).games)

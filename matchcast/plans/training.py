@@ -300,6 +300,19 @@ def train_linear_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return train_and_select_model(spark, data_dir, out_dir, LINEAR)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, target: int = 2024, alpha: float = 10.0) -> DataFrame:
+    """Points that each team statistic adds to the favourite's margin in tournament games from ``target`` on.
+
+    The ridge model is fitted on all earlier seasons.
+    """
+    t = Trainer.of(spark, data_dir, target)
+    model = MD.fit_family(t.training_rows, "ridge", {"alpha": alpha}, t.cols)
+    slots = t.league.bracket.filter((F.col("season") >= target) & S.valid_team("home_team_id") & S.valid_team("away_team_id"))
+    pairs = slots.select("game_id", "season", F.col("home_team_id").alias("team_a"), F.col("away_team_id").alias("team_b"))
+    points = S.explain_margins(pairs, S.team_season_features(t.league.team_features, t.league.conference_features), model)
+    return points.select("game_id", F.col("team_a").alias("home_team_id"), F.col("team_b").alias("away_team_id"), "statistic", "points")
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Saves the best linear model, reloads it and compares its margins on every game."""
     t = Trainer.of(spark, data_dir, families=LINEAR)

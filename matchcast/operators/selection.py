@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.functions.columns import in_window
 from matchcast.operators import linear as LN
 from matchcast.operators import metrics as M
 from matchcast.operators import models as MD
@@ -231,8 +230,3 @@ def feature_importance(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame([(n, i, c, k + 1) for k, (n, i, c) in enumerate(rows)],
                                  "feature string, importance double, coefficient double, "
                                  "position int")
-
-
-def with_window_flag(frame: DataFrame, games: DataFrame) -> DataFrame:
-    """Adds ``in_window`` (tournament window) to a training frame from game dates."""
-    return frame.join(games.select("id", in_window("date").alias("in_window")), "id", "left")

@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.columns import event_weight, in_window
 from matchcast.operators import features as FE
 from matchcast.operators import normalize as N
 from matchcast.sources.tables import read_table
@@ -102,8 +103,7 @@ class League:
     def full_dataset(self) -> DataFrame:
         """The game dataset with both sides' conference features and weights."""
         ds = FE.add_conference_sides(self.game_dataset, self.conference_features)
-        w = FE.event_weights(self.games, self.tournament_weight).select("id", "weight")
-        return ds.join(w, "id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+        return ds.withColumn("weight", event_weight("date", self.tournament_weight)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def candidate_columns(self) -> list[str]:
@@ -117,10 +117,10 @@ class League:
     def feature_names(self) -> list[str]:
         """Candidate columns whose NULL share stays below the drop threshold.
 
-        One aggregate pass; only the per-column shares reach the driver.
+        One aggregate pass; only the per-column shares reach the driver. Without games there are none.
         """
         shares = {r["column"]: r["null_share"] for r in self.sparse_report.collect()}
-        return [c for c in self.candidate_columns if shares[c] < 0.6]
+        return [c for c in self.candidate_columns if shares[c] is not None and shares[c] < 0.6]
 
     @cached_property
     def training_frame(self) -> DataFrame:
@@ -133,7 +133,7 @@ class League:
 
     @cached_property
     def wide_training(self) -> DataFrame:
-        """The training frame with one column per kept feature (for model fitting)."""
+        """The training frame with one column per kept feature and the tournament-window flag (for model fitting)."""
         return self.full_dataset.select(
-            "id", "season", F.col("point_diff").cast("double").alias("label"), "weight",
+            "id", "season", F.col("point_diff").cast("double").alias("label"), "weight", in_window("date").alias("in_window"),
             *[F.col(n).cast("double") for n in self.feature_names])

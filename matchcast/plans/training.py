@@ -55,8 +55,7 @@ class Trainer:
     @cached_property
     def frame(self) -> DataFrame:
         """Wide training rows with the tournament-window flag, kept for reuse."""
-        f = SEL.with_window_flag(self.league.wide_training, self.league.games)
-        return f.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.league.wide_training.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def training_rows(self) -> DataFrame:

@@ -165,8 +165,8 @@ def to_csv_ready(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """A result table as CSV files with a header row."""
-    to_csv_ready(df).write.mode("overwrite").option("header", True).csv(path)
+    """A result table as CSV files with a header row; quotes inside a value are doubled, as other readers expect."""
+    to_csv_ready(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def write_snapshot(df: DataFrame, root: str, run_date: str, predicted_at=None) -> None:

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from matchcast.functions.columns import spread_label
 from matchcast.operators import knockout as K
 from matchcast.operators import scoring as S
 from matchcast.operators.models import MedianImputerModel
@@ -80,6 +81,16 @@ def test_picks_and_grades(bracket, predictions):
     assert graded == {1: (101, True), 11: (13, False), 13: (15, True)}
 
 
+def test_tiers_and_display_rows(spark, bracket, predictions):
+    assert tuple(S.tier_counts(predictions).first()) == (1, 0, 2, 3)
+    assert tuple(S.tier_counts(predictions.limit(0)).first()) == (0, 0, 0, 0)
+    shown = {r["game_id"]: tuple(r)[1:] for r in S.slate_view(predictions, S.pick_winners(predictions), bracket).collect()}
+    assert shown[11] == ("(1) T12 vs (16) T13", "T12", "81.3%", "T12 -15.0")
+    assert shown[1] == ("(1) T101 vs (16) T102", "T101", "50.0%", "T101 -0.0")
+    lines = spark.createDataFrame([("North Shore", "East  Hill ", 0.5), ("North Shore", "East  Hill ", -3.5)], "h string, a string, s double")
+    assert [r[0] for r in lines.select(spread_label("h", "a", "s")).collect()] == ["Shore -0.5", "Hill -3.5"]
+
+
 def test_play_ins_take_open_slots_by_location(bracket):
     assert ids(K.active_playins(bracket)) == [1, 2]
     rows = K.assign_playins(bracket).orderBy("ordinal").collect()

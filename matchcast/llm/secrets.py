@@ -113,7 +113,7 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
     pattern = PATTERNS["hex"][0]
     known = docs.where(F.col("text").rlike(pattern)).select(F.regexp_extract("text", f"({pattern})", 1).alias("token"))
     return ordinary.select("token", F.lit(False).alias("is_random")).unionAll(
-        known.limit(SAMPLE_SECRETS).select("token", F.lit(True).alias("is_random")))
+        known.orderBy(F.xxhash64("token"), "token").limit(SAMPLE_SECRETS).select("token", F.lit(True).alias("is_random")))
 
 
 def add_secrets(docs: DataFrame, ratios: Iterable[float], text: str = "text") -> tuple[DataFrame, str]:

@@ -75,3 +75,18 @@ def test_field_features_and_teams_without_any(spark, teams):
 def test_residuals_carry_the_joint_range(spark):
     scored = spark.createDataFrame([(1, 10.0, 4.0), (2, -3.0, -8.0)], "id long, actual double, predicted double")
     assert {tuple(r) for r in metrics.residuals(scored).collect()} == {(1, 10.0, 4.0, 6.0, -8.0, 10.0), (2, -3.0, -8.0, 5.0, -8.0, 10.0)}
+
+
+def test_game_dataset_is_written_once_with_both_sides_statistics(spark, games, teams):
+    def league():
+        lg = League(spark, "written-once")
+        lg.games = games
+        lg.team_features = teams
+        lg.conference_features = teams.selectExpr("team_id", "season", "conference_id", "140.0D AS conf_pace", "0.5D AS conf_strength", "9.0D AS conf_depth")
+        return lg
+
+    data = league().full_dataset
+    rows = {r["id"]: (r["home_win_percentage"], r["diff_win_percentage"], r["away_conf_pace"], r["diff_conf_depth"], r["weight"]) for r in data.collect()}
+    assert rows == {10: (0.75, 0.25, 140.0, 0.0, 1.0), 11: (0.5, -0.25, 140.0, 0.0, 1.0), 12: (0.75, None, None, None, 1.0), 13: (None, None, None, None, 1.0)}
+    assert data.inputFiles() and data.inputFiles() == league().full_dataset.inputFiles()
+    assert not data.storageLevel.useDisk

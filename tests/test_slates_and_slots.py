@@ -131,3 +131,10 @@ def test_shuffling_a_feature_costs_its_share_of_the_fit(spark):
     found = permutation_importance(rows, ["used", "unused"], lambda df: df["used"], repeats=3, bucket_rows=500)
     means = {r["feature"]: r["importance_mean"] for r in found.collect()}
     assert means["unused"] == pytest.approx(0, abs=1e-9) and means["used"] == pytest.approx(2, abs=0.1)
+
+
+def test_shuffled_columns_move_between_tasks_once(spark, capsys):
+    rows = spark.range(100).selectExpr("id", "double(id % 7) AS actual", "double(id % 7) AS used", "double(id % 3) AS unused")
+    permutation_importance(rows, ["used", "unused"], lambda df: df["used"], repeats=3).explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(bucket") == 1 and "Window" not in plan and "Join" not in plan

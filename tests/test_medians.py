@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.operators.models import MedianImputer, exact_medians
+from matchcast.operators.models import MedianImputer, exact_medians, middle_values
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,9 @@ def test_few_rows_reach_the_driver(frame, monkeypatch):
     monkeypatch.setattr(type(frame), "collect", counted)
     exact_medians(frame.select("a"), ["a"], bins=64, small=64)
     assert 0 < max(sizes) <= 2 * 64
+
+
+def test_middle_values_are_values_of_the_column(spark):
+    rows = spark.createDataFrame([(4.0, None, 1.0), (1.0, None, 5.0), (3.0, 2.0, float("nan")), (9.0, None, 7.0)], "a double, b double, c double")
+    assert middle_values(rows, ["a", "b", "c"]) == {"a": (3.0, 4.0, 4), "b": (2.0, 2.0, 1), "c": (5.0, 5.0, 3)}
+    assert middle_values(rows.filter("a > 10"), ["a"]) == {}

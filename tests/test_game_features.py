@@ -90,3 +90,17 @@ def test_game_dataset_is_written_once_with_both_sides_statistics(spark, games, t
     assert rows == {10: (0.75, 0.25, 140.0, 0.0, 1.0), 11: (0.5, -0.25, 140.0, 0.0, 1.0), 12: (0.75, None, None, None, 1.0), 13: (None, None, None, None, 1.0)}
     assert data.inputFiles() and data.inputFiles() == league().full_dataset.inputFiles()
     assert not data.storageLevel.useDisk
+
+
+def test_games_meet_wide_statistics_in_one_shuffle(spark):
+    """The same rows as two joins, also with NULLs and repeated team-seasons, without moving a game that carries statistics."""
+    ids = [None, *range(40)]
+    games = spark.createDataFrame([(n, s, ids[n * 7 % 41], ids[n * 5 % 37]) for n, s in enumerate([2023, 2024, None, 2022] * 60)],
+                                  "id long, season int, home_team_id long, away_team_id long")
+    teams = spark.createDataFrame([(t, s, t / 3 if t and t % 5 else None, t) for t in [*ids, 7] for s in (2023, 2024, None) if t != 9],
+                                  "team_id long, season int, rate double, size int")
+    joined = FE.join_sides_at_once(games, teams, ["rate", "size"])
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected = FE.join_sides(games, teams, ["rate", "size"]).select(*joined.columns)
+    assert joined.schema == expected.schema
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))

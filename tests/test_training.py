@@ -122,3 +122,16 @@ def test_training_job_stores_its_results(spark, exact, use, scratch):
         assert files and "," in open(files[0]).readline()
     ridge = spark.read.option("header", True).option("escape", '"').csv(os.path.join(scratch, "grid_search", "ridge"))
     assert ridge.count() == 8 and ridge.filter("params = '{\"alpha\":0.01}'").count() == 1
+
+
+def test_two_models_are_compared_without_moving_games(noisy):
+    first, second = noisy.refit("ols"), models.fit_family(noisy.training_rows, "ridge", {"alpha": 500.0}, noisy.cols)
+    found = training.compare_margins(first, second, noisy.frame)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = {r["id"]: r for r in found.collect()}
+    assert found.columns == ["id", "predicted", "reloaded", "same"] and len(rows) == noisy.frame.count()
+    for model, column in ((first, "predicted"), (second, "reloaded")):
+        assert {r["id"]: r["predicted"] for r in selection.scored_frame(model, noisy.frame).collect()} \
+            == pytest.approx({i: r[column] for i, r in rows.items()})
+    assert not any(r["same"] for r in rows.values())
+    assert all(r["same"] for r in training.compare_margins(first, first, noisy.frame).collect())

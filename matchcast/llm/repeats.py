@@ -32,6 +32,8 @@ PREFIX = 16
 HALF = (LENGTH - PREFIX) // 2
 #: Neighbouring strings that are ranked together before each is ranked by itself.
 PART = 7
+#: Bytes of text whose stretches are found at once; working on them takes about 70 times as much memory.
+SLICE = 1 << 18
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -80,6 +82,16 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     return {"text": text, "sides": sides, "start": first - starts[text], "strings": count, "prefix": prefix[chosen[first]], "whole": whole}
 
 
+def batch_stretches(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The stretches of a batch of texts, with each one's text by its place in the batch."""
+    found = []
+    for lo, _, data, starts in text_slices(texts, SLICE):
+        part = stretches(data, starts)
+        part["text"] += lo
+        found.append(part)
+    return {c: np.concatenate([part[c] for part in found]) for c in found[0]}
+
+
 def open_parts(data: np.ndarray, start: np.ndarray, strings: np.ndarray) -> dict[str, np.ndarray]:
     """The strings of one text's stretches, in groups of at most seven neighbours at fixed distances from the chosen prefix.
 
@@ -114,15 +126,10 @@ def _sorted_stretches(docs: DataFrame) -> DataFrame:
     """Stretches that repeat in full (``repeats``) or share their prefix with a different stretch."""
     def find(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            found = []
-            for lo, _, data, starts in text_slices(batch.column("text").fill_null("")):
-                part = stretches(data, starts)
-                part["doc_id"] = ids[lo + part.pop("text")]
-                found.append(part)
-            if not found:
+            if not batch.num_rows:
                 continue
-            rows = {c: np.concatenate([part[c] for part in found]) for c in found[0]}
+            rows = batch_stretches(batch.column("text").fill_null(""))
+            rows["doc_id"] = batch.column("doc_id").to_numpy()[rows.pop("text")]
             # Within a batch, later copies of a stretch are known repeats: they need not meet the others.
             order = np.lexsort((rows["doc_id"], rows["whole"]))
             whole, owner = rows["whole"][order], rows["doc_id"][order]

@@ -54,3 +54,12 @@ def test_candidates_fitted_together_match_fitted_alone(rows):
 def test_unconverged_candidates_are_named(rows):
     with pytest.raises(RuntimeError, match="'C': 5.0"):
         fit_linear_svr(rows, GRID, max_iter=2)
+
+
+def test_many_rows_need_few_passes(spark):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(20_000, 3))
+    y = x @ [3, -2, 1] + random.normal(size=len(x)) * 5
+    many = spark.createDataFrame([(Vectors.dense(a), float(b), 1.0) for a, b in zip(x, y)], ["features", "label", "weight"])
+    found = fit_linear_svr(many, GRID, max_iter=30)
+    assert all(np.allclose(m.getOrDefault(m.coefficients), [3, -2, 1], atol=0.2) for m in found)

@@ -8,9 +8,11 @@ values are averaged.
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchcast.operators import linear as LN
 from matchcast.operators.models import MedianImputer, exact_medians, middle_values
 
 
@@ -61,3 +63,10 @@ def test_middle_values_are_values_of_the_column(spark):
     rows = spark.createDataFrame([(4.0, None, 1.0), (1.0, None, 5.0), (3.0, 2.0, float("nan")), (9.0, None, 7.0)], "a double, b double, c double")
     assert middle_values(rows, ["a", "b", "c"]) == {"a": (3.0, 4.0, 4), "b": (2.0, 2.0, 1), "c": (5.0, 5.0, 3)}
     assert middle_values(rows.filter("a > 10"), ["a"]) == {}
+
+
+def test_features_travel_as_one_array(spark):
+    rows = spark.createDataFrame([(1, None), (3, 2.5)], "a int, b double").select(LN.packed(["a", "b"]))
+    assert rows.dtypes == [("x", "array<double>")]
+    found = np.concatenate([LN.unpacked(batch) for batch in rows.toArrow().to_batches() if len(batch)])
+    np.testing.assert_array_equal(found[np.argsort(found[:, 0])], [[1.0, np.nan], [3.0, 2.5]])

@@ -4,7 +4,9 @@ A season's ratings r and home advantage h minimise the squared errors of all
 games, ``(point_diff - h - r_home + r_away)^2``, plus the squared ratings.
 Their equations are as sparse as the graph of who played whom. They are
 solved for all seasons at once by conjugate gradients: each step is one join
-of the distinct pairings with the teams' current values. Only a few sums per season reach the driver.
+of the distinct pairings with the teams' current values. These are far fewer, so they are
+sent to the pairings, which stay where they are. Pairings of the same teams are stored together,
+so that a task's sums are few, too. Only a few sums per season reach the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ HOME = 0
 #: The length that a season's remaining gradient must fall below. Ratings are then well within 0.001 of the solution.
 TOLERANCE = 1e-4
 MAX_STEPS = 1000
+#: Parts that each season's teams are dealt into, on either side, to store pairings of the same teams together.
+TEAM_PARTS = 4
 
 
 def _by_node(pairings: DataFrame, home, away, advantage) -> DataFrame:
@@ -31,7 +35,7 @@ def _by_node(pairings: DataFrame, home, away, advantage) -> DataFrame:
 def _products(pairings: DataFrame, values: DataFrame) -> DataFrame:
     """The equations' matrix times ``values`` (season, node, value)."""
     def side(column: str, name: str) -> DataFrame:
-        return values.select("season", F.col("node").alias(column), F.col("value").alias(name))
+        return F.broadcast(values.select("season", F.col("node").alias(column), F.col("value").alias(name)))
 
     advantage = F.broadcast(values.filter(F.col("node") == HOME).select("season", F.col("value").alias("h")))
     joined = pairings.join(side("home_team_id", "a"), ["season", "home_team_id"]) \
@@ -44,8 +48,9 @@ def _products(pairings: DataFrame, values: DataFrame) -> DataFrame:
 
 def team_ratings(games: DataFrame) -> DataFrame:
     """One row per season and team that played: games, rating and the season's home advantage."""
+    parts = [F.pmod(F.hash(c), F.lit(TEAM_PARTS)) for c in ("home_team_id", "away_team_id")]
     pairings = stored_table(games.groupBy("season", "home_team_id", "away_team_id").agg(
-        F.count("*").alias("n"), F.sum("point_diff").cast("double").alias("diff")), "pairings")
+        F.count("*").alias("n"), F.sum("point_diff").cast("double").alias("diff")).repartition("season", *parts), "pairings")
     degrees = _by_node(pairings, F.col("n"), F.col("n"), F.col("n")).withColumnRenamed("value", "games")
     sums = _by_node(pairings, F.col("diff"), -F.col("diff"), F.col("diff")).withColumnRenamed("value", "gradient")
     zero = [F.lit(0.0).alias(c) for c in ("solution", "direction", "change")]

@@ -99,3 +99,16 @@ def test_features_are_matched_by_name_and_filled(spark):
     found = FE.align_features(rows, "game", {"a": 1.5, "b": 2.5, "late": 3.5, "gone": 4.5}, frozenset({"late"})).orderBy("game").collect()
     assert [tuple(r) for r in found] == [(1, ["a", "b", "late", "gone"], [1.5, 5.0, 3.5, 4.5], 3),
                                          (2, ["a", "b", "late", "gone"], [7.0, 6.0, 3.5, 4.5], 2)]
+
+
+def test_rating_steps_leave_pairings_in_place(spark):
+    pairings = spark.createDataFrame([(2020, 1, 2, 1, 5.0)], "season int, home_team_id long, away_team_id long, n long, diff double")
+    values = spark.createDataFrame([(2020, 1, 1.0), (2020, 2, 3.0), (2020, 0, 0.5)], "season int, node long, value double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        products = ratings._products(pairings, values)
+        assert "SortMergeJoin" not in products._jdf.queryExecution().executedPlan().toString()
+        assert {r["node"]: r["product"] for r in products.collect()} == {1: -0.5, 2: 4.5, 0: -1.5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

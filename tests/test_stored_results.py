@@ -3,7 +3,9 @@
 import glob
 import os
 
+from matchcast.operators import normalize as N
 from matchcast.plans import ingest
+from matchcast.plans.league import League
 from matchcast.sources.tables import write_snapshot
 from tests.conftest import sf_dir
 
@@ -30,3 +32,9 @@ def test_a_rerun_replaces_its_own_day_only(spark, scratch):
         write_snapshot(spark.createDataFrame([(g,) for g in games], "game_id long"), root, day)
     kept = spark.read.parquet(root).selectExpr("game_id", "CAST(run_date AS string) AS day").collect()
     assert {(r["day"], r["game_id"]) for r in kept} == {("2025-03-20", 4), ("2025-03-21", 3)}
+
+
+def test_shared_games_hold_no_texts(spark):
+    games = League(spark, sf_dir("sf0.001")).games
+    assert not [name for name, kind in games.dtypes if kind == "string"]
+    assert set(games.columns) | set(N.GAME_TEXTS) == set(ingest.games(spark, sf_dir("sf0.001")).columns)
